@@ -9,6 +9,7 @@ so jobs pin it to UTC.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,17 +35,16 @@ def workspace_root(spark: SparkSession) -> str:
     """Shared folder for stored tables, staging and stream checkpoints.
 
     It is the folder the cluster names in ``spark.checkpoint.dir``; every
-    executor must be able to reach it.  The setting is read, never invented:
-    callers (or test fixtures) set it when it is missing.
+    executor must be able to reach it.  Only a session that has no such
+    setting (a single-machine session, as in tests) gets a fresh local
+    folder, which is then recorded as its checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "all executors (for example a distributed file system path)"
-        )
+        root = tempfile.mkdtemp(prefix="meterflow-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -1,0 +1,52 @@
+"""Relational-database sink and partitioned read-back over JDBC."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meterflow import schemas
+
+READINGS_TABLE = "METER_READINGS"
+INVOICE_LINES_TABLE = "INVOICE_LINES"
+
+
+def _driver_for(url: str) -> dict[str, str]:
+    if url.startswith("jdbc:derby:"):
+        return {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    return {}
+
+
+def export_tables(readings: DataFrame, invoice_lines: DataFrame, url: str) -> None:
+    """Replace both database tables with the given (key-unique) rows."""
+    opts = _driver_for(url)
+    for df, table in ((readings, READINGS_TABLE), (invoice_lines, INVOICE_LINES_TABLE)):
+        (
+            df.write.format("jdbc")
+            .options(url=url, dbtable=table, truncate="true", **opts)
+            .mode("overwrite")
+            .save()
+        )
+
+
+def read_readings(spark: SparkSession, url: str, partitions: int = 8) -> DataFrame:
+    """Read the readings table back with ``partitions`` parallel queries,
+    split on the node id (NULL ids in the first one)."""
+    node = '"node_id"'
+    predicates = [
+        f"MOD({node}, {partitions}) = {i}" + (f" OR {node} IS NULL" if i == 0 else "")
+        for i in range(partitions)
+    ]
+    props = {"preferTimestampNTZ": "true", **_driver_for(url)}
+    df = spark.read.jdbc(url, READINGS_TABLE, predicates=predicates, properties=props)
+    return df.select(
+        *[F.col(c).cast(t) for c, t in _reading_types()]
+    )
+
+
+def _reading_types() -> list[tuple[str, str]]:
+    out = []
+    for part in schemas.READINGS.split(","):
+        name, typ = part.strip().split(" ", 1)
+        out.append((name, typ))
+    return out
