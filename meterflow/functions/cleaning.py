@@ -12,27 +12,24 @@ from pyspark.sql import functions as F
 from meterflow.functions.rounding import exact_round
 from meterflow.schemas import VAT_FACTOR
 
-# A decimal number with optional sign, fraction and exponent, as text.
-NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A decimal number with optional sign, fraction and exponent, as text,
+# with optional surrounding white space.
+NUMERIC_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-# White space allowed around numeric text (as Python's float() strips it).
-_WHITE_SPACE = " \t\n\r\f\u000b"
-_NUMERIC_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def variant_number(v: Column) -> Column:
     """The double held by a VARIANT number or numeric string, else NULL.
 
-    Strings may carry surrounding white space.  JSON null, booleans, other
-    text, objects, arrays and non-finite numbers give NULL.
+    A number's text (as the JSON gave it) and a string's own text are both
+    read as text; only a decimal number with optional sign and exponent,
+    after trimming surrounding white space, is accepted.  JSON null,
+    booleans, other text, objects, arrays and non-finite values give NULL.
     """
-    kind = F.schema_of_variant(v)
-    is_number = kind.isin(*_NUMERIC_VARIANT_TYPES) | kind.startswith("DECIMAL")
-    text = F.trim(F.try_variant_get(v, "$", "string"), F.lit(_WHITE_SPACE))
-    number = F.when(is_number, F.try_variant_get(v, "$", "double")).when(
-        kind == F.lit("STRING"), F.when(text.rlike(NUMERIC_TEXT), text.try_cast("double"))
-    )
+    text = F.try_variant_get(v, "$", "string")
+    # The cast ignores the surrounding white space the pattern allows.
+    number = F.when(text.rlike(NUMERIC_TEXT), text.try_cast("double"))
     # NaN compares above every number in Spark, so this also drops NaN.
     return F.when(F.abs(number) < F.lit(float("inf")), number)
 

@@ -34,6 +34,18 @@ READING_REASONS = (
 INVOICE_REASONS = ("http_status", "malformed_json", "missing_field", "bad_quantity", "too_long")
 
 
+def explode_with_position(df: DataFrame, keep, array: str, pos: str, item: str) -> DataFrame:
+    """One row per element of ``array`` with its 0-based position.
+
+    Uses the outer form and drops the empty rows after it: for a plain
+    ``posexplode`` Catalyst infers a ``size(array) > 0`` filter and pushes it
+    below the projections, which would re-run the body parse for every
+    reference to the parsed array.
+    """
+    exploded = df.select(*keep, F.posexplode_outer(array).alias(pos, item))
+    return exploded.where(F.col(pos).isNotNull())
+
+
 def _any(arr: Column, pred) -> Column:
     return F.coalesce(F.exists(arr, pred), F.lit(False))
 
@@ -92,20 +104,32 @@ def with_reading_verdict(parsed: DataFrame) -> DataFrame:
     )
 
 
+def keep_accepted(verdicts: DataFrame, parsed: str) -> DataFrame:
+    """Null the parsed array of rejected responses, so exploding it yields
+    rows of accepted responses only.
+
+    This replaces a filter on ``reason``: Catalyst would push such a filter
+    below the projection and inline the reason expression, which refers to
+    the parsed body several times, re-parsing every body once per reference.
+    """
+    return verdicts.withColumn(parsed, F.when(F.col("reason").isNull(), F.col(parsed)))
+
+
 def reading_rejects(verdicts: DataFrame) -> DataFrame:
-    """One row per rejected response: response_id, account_id, utl, reason."""
+    """One row per rejected response: response_id, account_id, utl, reason.
+
+    Deduplicated before filtering, so the filter stays above the aggregate.
+    """
     return (
-        verdicts.where(F.col("reason").isNotNull())
-        .select("response_id", "account_id", "utl", "reason")
+        verdicts.select("response_id", "account_id", "utl", "reason")
         .dropDuplicates(["response_id"])
+        .where(F.col("reason").isNotNull())
     )
 
 
 def reading_node_entries(parsed: DataFrame, *extra: str) -> DataFrame:
     """One row per element of each parsed body's node array."""
-    return parsed.select(
-        *extra, "response_id", F.posexplode("nodes").alias("node_pos", "node")
-    )
+    return explode_with_position(parsed, [*extra, "response_id"], "nodes", "node_pos", "node")
 
 
 def reading_points(parsed: DataFrame, *extra: str) -> DataFrame:
@@ -114,25 +138,26 @@ def reading_points(parsed: DataFrame, *extra: str) -> DataFrame:
     Empty or absent arrays give no rows.  ``p`` is the raw point struct.
     """
     keep = list(extra) + ["response_id"]
-    nodes = parsed.select(*keep, F.posexplode("nodes").alias("node_pos", "node"))
-    series = nodes.select(
+    nodes = explode_with_position(parsed, keep, "nodes", "node_pos", "node")
+    nodes = nodes.select(
         *keep,
         "node_pos",
         F.col("node.ID").alias("node_id"),
         F.col("node.Name").alias("node_name"),
-        F.posexplode("node.Result").alias("series_pos", "s"),
+        F.col("node.Result").alias("result"),
     )
-    return series.select(
+    keep = keep + ["node_pos", "node_id", "node_name"]
+    series = explode_with_position(nodes, keep, "result", "series_pos", "s")
+    series = series.select(
         *keep,
-        "node_pos",
         "series_pos",
-        "node_id",
-        "node_name",
         F.col("s.Func").alias("func"),
         F.col("s.Unit").alias("unit"),
         F.col("s.Utl").alias("utl"),
-        F.posexplode("s.Values").alias("point_pos", "p"),
+        F.col("s.Values").alias("values"),
     )
+    keep = keep + ["series_pos", "func", "unit", "utl"]
+    return explode_with_position(series, keep, "values", "point_pos", "p")
 
 
 def flatten_reading_points(parsed: DataFrame) -> DataFrame:
@@ -231,16 +256,16 @@ def with_invoice_verdict(parsed: DataFrame) -> DataFrame:
 def invoice_rejects(verdicts: DataFrame) -> DataFrame:
     """One row per rejected invoice response: response_id, account_id, reason."""
     return (
-        verdicts.where(F.col("reason").isNotNull())
-        .select("response_id", "account_id", "reason")
+        verdicts.select("response_id", "account_id", "reason")
         .dropDuplicates(["response_id"])
+        .where(F.col("reason").isNotNull())
     )
 
 
 def invoice_entries(parsed: DataFrame, *extra: str) -> DataFrame:
     """One row per invoice element of each parsed body."""
-    return parsed.select(
-        *extra, "response_id", F.posexplode("invoices").alias("invoice_pos", "inv")
+    return explode_with_position(
+        parsed, [*extra, "response_id"], "invoices", "invoice_pos", "inv"
     )
 
 
@@ -251,25 +276,25 @@ def invoice_items(parsed: DataFrame, *extra: str) -> DataFrame:
     """
     keep = list(extra) + ["response_id"]
     inv = invoice_entries(parsed, *extra)
-    parts = inv.select(
+    inv = inv.select(
         *keep,
         "invoice_pos",
         F.col("inv.Billing.Name").alias("billing_name"),
         epoch_to_utc(F.col("inv.Start")).alias("invoice_start"),
         epoch_to_utc(F.col("inv.End")).alias("invoice_end"),
-        F.posexplode("inv.Parts").alias("part_pos", "part"),
+        F.col("inv.Parts").alias("parts"),
     )
-    return parts.select(
+    keep = keep + ["invoice_pos", "billing_name", "invoice_start", "invoice_end"]
+    parts = explode_with_position(inv, keep, "parts", "part_pos", "part")
+    parts = parts.select(
         *keep,
-        "invoice_pos",
         "part_pos",
-        "billing_name",
-        "invoice_start",
-        "invoice_end",
         F.col("part.Name").alias("part_name"),
         F.col("part.VAT").alias("part_vat"),
-        F.posexplode("part.Items").alias("item_pos", "it"),
+        F.col("part.Items").alias("items"),
     )
+    keep = keep + ["part_pos", "part_name", "part_vat"]
+    return explode_with_position(parts, keep, "items", "item_pos", "it")
 
 
 def flatten_invoice_items(parsed: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.operators import payloads
 from meterflow.plans.landing import Landing
 from meterflow.plans.monitoring import landing_delay_micros
 
@@ -63,9 +64,7 @@ def approx_heavy_nodes(spark: SparkSession, data_dir: str, share: float = 0.015)
     """
     land = Landing(spark, data_dir)
     accepted = land.accepted_readings()
-    entries = accepted.select(
-        "response_id", F.posexplode("nodes").alias("node_pos", "node")
-    ).select(
+    entries = payloads.reading_node_entries(accepted).select(
         "response_id",
         "node_pos",
         F.col("node.ID").alias("node_id"),

@@ -20,7 +20,7 @@ ITEM_POSITIONS = ("response_id", "invoice_pos", "part_pos", "item_pos")
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Landing(spark, data_dir).invoice_verdicts().where(F.col("invoices").isNotNull())
+    return Landing(spark, data_dir).invoice_verdicts()
 
 
 def _distinct_items(items: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def load_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         payloads.invoice_rejects(verdicts)
     )
     store = InvoiceLinesStore(spark, f"{root}/invoice_lines")
-    store.insert_new(payloads.invoice_item_lines(verdicts.where(F.col("reason").isNull())))
+    store.insert_new(payloads.invoice_item_lines(payloads.keep_accepted(verdicts, "invoices")))
     return store.read()
 
 
@@ -131,7 +131,12 @@ def invoice_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of each account's latest accepted invoice response, in
     body order, before deduplication."""
     land = Landing(spark, data_dir)
-    accepted = land.accepted_invoices().select("response_id", "account_id", "landed_at")
+    accepted = (
+        land.invoice_verdicts()
+        .select("response_id", "account_id", "landed_at", "reason")
+        .dropDuplicates(["response_id"])
+        .where(F.col("reason").isNull())
+    )
     latest = accepted.groupBy("account_id").agg(
         F.max(F.struct("landed_at", "response_id"))["response_id"].alias("response_id")
     )

@@ -65,7 +65,8 @@ class Landing:
         return payloads.with_reading_verdict(landed.parse_reading_bodies(src))
 
     def accepted_readings(self, responses: DataFrame | None = None) -> DataFrame:
-        return self.reading_verdicts(responses).where(F.col("reason").isNull())
+        """Verdicts whose ``nodes`` are kept only for accepted responses."""
+        return payloads.keep_accepted(self.reading_verdicts(responses), "nodes")
 
     def reading_writes(self, responses: DataFrame | None = None) -> DataFrame:
         """Cleaned point writes of accepted responses (copies give identical
@@ -88,7 +89,8 @@ class Landing:
         return payloads.with_invoice_verdict(landed.parse_invoice_bodies(src))
 
     def accepted_invoices(self, responses: DataFrame | None = None) -> DataFrame:
-        return self.invoice_verdicts(responses).where(F.col("reason").isNull())
+        """Verdicts whose ``invoices`` are kept only for accepted responses."""
+        return payloads.keep_accepted(self.invoice_verdicts(responses), "invoices")
 
     def invoice_items(self, responses: DataFrame | None = None) -> DataFrame:
         """Cleaned candidate lines (one per item) of accepted responses."""

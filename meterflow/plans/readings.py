@@ -44,7 +44,7 @@ def tables_root(spark: SparkSession, data_dir: str) -> str:
 def scan_reading_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per node entry of every 200 response whose body parses."""
     parsed = Landing(spark, data_dir).reading_verdicts()
-    entries = payloads.reading_node_entries(parsed.where(F.col("nodes").isNotNull()))
+    entries = payloads.reading_node_entries(parsed)
     points = F.aggregate(
         F.coalesce(F.col("node.Result"), F.array()),
         F.lit(0),
@@ -67,7 +67,7 @@ def _distinct_points(points: DataFrame) -> DataFrame:
 
 def flatten_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per point of every 200 response whose body parses."""
-    parsed = Landing(spark, data_dir).reading_verdicts().where(F.col("nodes").isNotNull())
+    parsed = Landing(spark, data_dir).reading_verdicts()
     return _distinct_points(payloads.flatten_reading_points(parsed))
 
 
@@ -85,7 +85,7 @@ def decode_epoch_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_reading_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point's value coerced to 3 decimals, with an invalid flag."""
-    parsed = Landing(spark, data_dir).reading_verdicts().where(F.col("nodes").isNotNull())
+    parsed = Landing(spark, data_dir).reading_verdicts()
     points = payloads.reading_points(parsed).withColumn("raw_value", F.col("p.Value"))
     cleaned = with_clean_value(points, "raw_value")
     return _distinct_points(
@@ -119,7 +119,7 @@ def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         payloads.reading_rejects(verdicts)
     )
     store = ReadingsStore(spark, f"{root}/readings")
-    store.upsert(payloads.reading_writes(verdicts.where(F.col("reason").isNull())))
+    store.upsert(payloads.reading_writes(payloads.keep_accepted(verdicts, "nodes")))
     return store.read()
 
 
@@ -242,7 +242,7 @@ def dedupe_landed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def node_rename_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (node, name) seen in parsed 200 responses, first/last seen."""
-    parsed = Landing(spark, data_dir).reading_verdicts().where(F.col("nodes").isNotNull())
+    parsed = Landing(spark, data_dir).reading_verdicts()
     entries = payloads.reading_node_entries(parsed, "fetched_at").select(
         "response_id", "fetched_at", F.col("node.ID").alias("node_id"),
         F.col("node.Name").alias("node_name"),

@@ -30,12 +30,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Spread a landed table over the cluster when its scan has fewer splits
+    than cores.
+
+    Parsing bodies is the expensive step and runs where the rows are read.
+    A landing zone of a few large files (one Parquet row group each) would
+    otherwise parse on a handful of tasks.  Hashing on response_id keeps
+    copies together; a landing of many files already has enough splits and
+    is left as it is, so big inputs pay no extra shuffle.
+    """
+    target = spark.sparkContext.defaultParallelism
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits >= target:
+        return df
+    return df.repartition(target * 2, "response_id")
+
+
 def reading_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "reading_responses")
+    return spread(read_table(spark, data_dir, "reading_responses"), spark)
 
 
 def invoice_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "invoice_responses")
+    return spread(read_table(spark, data_dir, "invoice_responses"), spark)
 
 
 def selector_utility(selector: Column) -> Column:
