@@ -13,7 +13,8 @@ from meterflow.functions.rounding import exact_round
 from meterflow.operators import payloads, pricing
 from meterflow.operators.merge import INVOICE_ORDER
 from meterflow.plans.landing import BATCH_CUTOFF, REPORT_AS_OF, Landing
-from meterflow.plans.readings import tables_root
+from meterflow.session import tables_root
+from meterflow.sinks import manifest
 from meterflow.sinks.store import INVOICE_REJECTS_SCHEMA, InvoiceLinesStore, QuarantineStore
 
 ITEM_POSITIONS = ("response_id", "invoice_pos", "part_pos", "item_pos")
@@ -99,15 +100,20 @@ def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch load: quarantine rejected responses, insert the unseen lines of
-    accepted ones into the stored table, and return the stored lines."""
+    accepted ones into the stored table, record the load's manifest, and
+    return the stored lines (skipped when the manifest is current)."""
     land = Landing(spark, data_dir)
-    root = tables_root(spark, data_dir)
-    verdicts = land.invoice_verdicts()
-    QuarantineStore(spark, f"{root}/invoice_rejects", INVOICE_REJECTS_SCHEMA).append(
-        payloads.invoice_rejects(verdicts)
-    )
-    store = InvoiceLinesStore(spark, f"{root}/invoice_lines")
-    store.insert_new(payloads.invoice_item_lines(payloads.keep_accepted(verdicts, "invoices")))
+    store = land.invoice_lines_store()
+    if not land.stored_invoice_lines_current:
+        signature = land.source_signature("invoice_responses")
+        verdicts = land.invoice_verdicts()
+        QuarantineStore(spark, f"{land.root}/invoice_rejects", INVOICE_REJECTS_SCHEMA).append(
+            payloads.invoice_rejects(verdicts)
+        )
+        store.insert_new(
+            payloads.invoice_item_lines(payloads.keep_accepted(verdicts, "invoices"))
+        )
+        manifest.write_manifest(spark, land.manifest_path("invoice_lines"), signature)
     return store.read()
 
 

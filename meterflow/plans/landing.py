@@ -14,9 +14,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators import payloads
+from meterflow import schemas
+from meterflow.functions.periods import truncate_ntz
+from meterflow.operators import payloads, series
 from meterflow.operators.merge import invoice_lines_from_items, readings_from_writes
-from meterflow.session import configure_session
+from meterflow.session import configure_session, tables_root
+from meterflow.sinks import manifest
+from meterflow.sinks.store import PARTITION, InvoiceLinesStore, ReadingsStore
 from meterflow.sources import landed
 
 # Reporting clock of the packaged jobs: pricing date and "now".  Callers of
@@ -39,11 +43,53 @@ def instant_literal(value: dt.datetime) -> F.Column:
 
 
 class Landing:
-    """Pipelines over the landed tables of ``data_dir``."""
+    """Pipelines over the landed tables of ``data_dir``.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``readings()`` and ``invoice_lines()`` serve the stored tables of the
+    last batch load when its manifest matches the landed files as they are
+    now (see ``load_readings``/``load_invoice_lines``); otherwise they are
+    computed from the landed bodies.  Both give the same rows.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, use_stored: bool = True):
         self.spark = configure_session(spark)
         self.data_dir = data_dir
+        self.use_stored = use_stored
+
+    # ------------------------------------------------------ stored tables
+    @cached_property
+    def root(self) -> str:
+        return tables_root(self.spark, self.data_dir)
+
+    def readings_store(self) -> ReadingsStore:
+        return ReadingsStore(self.spark, f"{self.root}/readings")
+
+    def invoice_lines_store(self) -> InvoiceLinesStore:
+        return InvoiceLinesStore(self.spark, f"{self.root}/invoice_lines")
+
+    def manifest_path(self, table: str) -> str:
+        return f"{self.root}/manifests/{table}"
+
+    def source_signature(self, landed_table: str) -> str | None:
+        return manifest.files_signature(
+            self.spark, landed.table_path(self.data_dir, landed_table)
+        )
+
+    @cached_property
+    def stored_readings_current(self) -> bool:
+        return self.use_stored and manifest.is_current(
+            self.spark,
+            self.manifest_path("readings"),
+            landed.table_path(self.data_dir, "reading_responses"),
+        )
+
+    @cached_property
+    def stored_invoice_lines_current(self) -> bool:
+        return self.use_stored and manifest.is_current(
+            self.spark,
+            self.manifest_path("invoice_lines"),
+            landed.table_path(self.data_dir, "invoice_responses"),
+        )
 
     # ------------------------------------------------------------ tables
     def table(self, name: str) -> DataFrame:
@@ -75,8 +121,27 @@ class Landing:
 
     def readings(self, responses: DataFrame | None = None) -> DataFrame:
         """The readings table: one row per key, last write wins."""
+        if responses is None and self.stored_readings_current:
+            return self.readings_store().read()
         return readings_from_writes(self.reading_writes(responses))
 
+    def readings_between(self, start: F.Column | None, end: F.Column | None) -> DataFrame:
+        """Readings with floor_hour(start) <= ts < floor_hour(end).
+
+        On the stored table the bounds also prune its month partitions.
+        """
+        if self.stored_readings_current:
+            df = self.readings_store().read_with_order()
+            month = F.col(PARTITION)
+            if start is not None:
+                df = df.where(month >= F.trunc(F.to_date(truncate_ntz(start, "hour")), "month"))
+            if end is not None:
+                df = df.where(month <= F.trunc(F.to_date(end), "month"))
+            df = df.select(*schemas.READING_COLUMNS)
+        else:
+            df = self.readings()
+        return series.hour_range(df, start, end)
+
     def landed_before(self, cutoff: dt.datetime) -> DataFrame:
         return self.reading_responses.where(F.col("landed_at") < instant_literal(cutoff))
 
@@ -98,6 +163,8 @@ class Landing:
 
     def invoice_lines(self, responses: DataFrame | None = None) -> DataFrame:
         """The invoice-lines table: one row per key, first write wins."""
+        if responses is None and self.stored_invoice_lines_current:
+            return self.invoice_lines_store().read()
         return invoice_lines_from_items(self.invoice_items(responses))
 
     def invoices_landed_before(self, cutoff: dt.datetime) -> DataFrame:

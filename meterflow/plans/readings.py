@@ -8,7 +8,6 @@ session's workspace (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,8 @@ from meterflow.plans.landing import (
     Landing,
     ts_literal,
 )
-from meterflow.session import workspace_root
+from meterflow.session import tables_root
+from meterflow.sinks import manifest
 from meterflow.sinks.store import (
     READING_REJECTS_SCHEMA,
     QuarantineStore,
@@ -32,12 +32,6 @@ from meterflow.sinks.store import (
 )
 
 
-def tables_root(spark: SparkSession, data_dir: str) -> str:
-    """Workspace folder of the stored tables loaded from ``data_dir``."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
-    return os.path.join(workspace_root(spark), "meterflow", "tables", tag)
-
-
 # ------------------------------------------------------------ payload views
 
 
@@ -108,18 +102,23 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch load: quarantine rejected responses, upsert every accepted point
-    into the stored readings table, and return the stored table.
+    into the stored readings table, record the load's manifest, and return
+    the stored table.
 
-    Running it again replays the same batch, which changes nothing.
+    Replaying the same landing changes nothing: when the manifest already
+    matches the landed files the load is skipped, and a forced replay merges
+    identical writes.
     """
     land = Landing(spark, data_dir)
-    root = tables_root(spark, data_dir)
-    verdicts = land.reading_verdicts()
-    QuarantineStore(spark, f"{root}/reading_rejects", READING_REJECTS_SCHEMA).append(
-        payloads.reading_rejects(verdicts)
-    )
-    store = ReadingsStore(spark, f"{root}/readings")
-    store.upsert(payloads.reading_writes(payloads.keep_accepted(verdicts, "nodes")))
+    store = land.readings_store()
+    if not land.stored_readings_current:
+        signature = land.source_signature("reading_responses")
+        verdicts = land.reading_verdicts()
+        QuarantineStore(spark, f"{land.root}/reading_rejects", READING_REJECTS_SCHEMA).append(
+            payloads.reading_rejects(verdicts)
+        )
+        store.upsert(payloads.reading_writes(payloads.keep_accepted(verdicts, "nodes")))
+        manifest.write_manifest(spark, land.manifest_path("readings"), signature)
     return store.read()
 
 
@@ -199,8 +198,7 @@ def filter_hour_range(
     end: dt.datetime | None = dt.datetime(2024, 4, 2, 10, 45),
 ) -> DataFrame:
     """Readings with floor(start) <= ts < floor(end); a None bound is open."""
-    return series.hour_range(
-        readings(spark, data_dir),
+    return Landing(spark, data_dir).readings_between(
         None if start is None else ts_literal(start),
         None if end is None else ts_literal(end),
     )
@@ -210,9 +208,9 @@ def last_24_hours(
     spark: SparkSession, data_dir: str, account_id: int = 1, now: dt.datetime = REPORT_NOW
 ) -> DataFrame:
     """All readings of one account from the hour containing now minus a day."""
-    r = readings(spark, data_dir).where(F.col("account_id") == F.lit(account_id))
     since = ts_literal(now) - F.expr("INTERVAL 1 DAY")
-    return series.hour_range(r, since, None)
+    r = Landing(spark, data_dir).readings_between(since, None)
+    return r.where(F.col("account_id") == F.lit(account_id))
 
 
 def resample_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +225,7 @@ def readings_report(
     end: dt.datetime = dt.datetime(2025, 1, 24, 12),
 ) -> DataFrame:
     """Per node and series, the sorted list of (ts, value) over a range."""
-    r = series.hour_range(readings(spark, data_dir), ts_literal(start), ts_literal(end))
+    r = Landing(spark, data_dir).readings_between(ts_literal(start), ts_literal(end))
     return series.points_report(r)
 
 

@@ -8,7 +8,10 @@ so jobs pin it to UTC.
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import os
+import pathlib
 import tempfile
 import uuid
 
@@ -51,3 +54,26 @@ def workspace_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused sub-folder of the workspace for one run."""
     return os.path.join(workspace_root(spark), "meterflow", purpose, uuid.uuid4().hex)
+
+
+@functools.lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """Digest of this package's Python sources."""
+    root = pathlib.Path(__file__).resolve().parent
+    digest = hashlib.sha256()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(str(path.relative_to(root)).encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()
+
+
+def tables_root(spark: SparkSession, data_dir: str) -> str:
+    """Workspace folder of the stored tables loaded from ``data_dir``.
+
+    The folder also names the code version, so tables written by other
+    code are never merged with (or served instead of) this code's results.
+    """
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    return os.path.join(
+        workspace_root(spark), "meterflow", "tables", f"{tag}-{code_fingerprint()[:12]}"
+    )

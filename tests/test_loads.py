@@ -7,6 +7,7 @@ import pytest
 
 import brute_force
 from meterflow.plans import invoices, readings
+from meterflow.plans.landing import Landing
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.001"])
@@ -28,14 +29,16 @@ def _reading_map(df):
 
 def test_readings_match_brute_force(spark, folder):
     expected, rejects = brute_force.load_readings(os.path.join(folder, "reading_responses.parquet"))
-    got = _reading_map(readings.readings(spark, folder))
+    got = _reading_map(Landing(spark, folder, use_stored=False).readings())
     assert got == expected
+    assert _reading_map(readings.load_readings(spark, folder)) == expected
+    assert _reading_map(readings.readings(spark, folder)) == expected
     got_rejects = {r.response_id: r.reason for r in readings.validate_readings(spark, folder).collect()}
     assert got_rejects == rejects
 
 
 def test_stored_load_equals_computed_and_replays(spark, folder):
-    computed = _reading_map(readings.readings(spark, folder))
+    computed = _reading_map(Landing(spark, folder, use_stored=False).readings())
     first = _reading_map(readings.load_readings(spark, folder))
     again = _reading_map(readings.load_readings(spark, folder))
     assert first == computed
@@ -64,9 +67,9 @@ def test_invoice_lines_match_brute_force(spark, folder):
 
 
 def test_upsert_and_insert_equal_full_load(spark, folder):
-    full = _reading_map(readings.readings(spark, folder))
+    full = _reading_map(Landing(spark, folder, use_stored=False).readings())
     assert _reading_map(readings.upsert_readings(spark, folder)) == full
-    lines = {tuple(r) for r in invoices.invoice_lines(spark, folder).collect()}
+    lines = {tuple(r) for r in Landing(spark, folder, use_stored=False).invoice_lines().collect()}
     assert {tuple(r) for r in invoices.insert_new_invoice_lines(spark, folder).collect()} == lines
 
 
