@@ -128,15 +128,15 @@ class Landing:
     def readings_between(self, start: F.Column | None, end: F.Column | None) -> DataFrame:
         """Readings with floor_hour(start) <= ts < floor_hour(end).
 
-        On the stored table the bounds also prune its month partitions.
+        On the stored table the bounds also prune its day partitions.
         """
         if self.stored_readings_current:
             df = self.readings_store().read_with_order()
-            month = F.col(PARTITION)
+            day = F.col(PARTITION)
             if start is not None:
-                df = df.where(month >= F.trunc(F.to_date(truncate_ntz(start, "hour")), "month"))
+                df = df.where(day >= F.to_date(truncate_ntz(start, "hour")))
             if end is not None:
-                df = df.where(month <= F.trunc(F.to_date(end), "month"))
+                df = df.where(day <= F.to_date(end))
             df = df.select(*schemas.READING_COLUMNS)
         else:
             df = self.readings()

@@ -1,8 +1,12 @@
 """Stored readings and invoice-lines tables on plain Parquet.
 
-Readings (last write wins) are partitioned by the UTC month of ``ts``.  An
-upsert merges a batch only with the months it touches and rewrites just those
+Readings (last write wins) are partitioned by the UTC date of ``ts``.  An
+upsert merges a batch only with the days it touches and rewrites just those
 partitions (dynamic partition overwrite); every other file stays untouched.
+A ten-minute incremental batch touches a day or two, so the rewrite stays
+small however long the history grows.  Before writing, rows are clustered by
+(day, node bucket) and sorted by node and time, so each day is a few files
+whose min/max statistics let node and time filters skip row groups.
 Each stored row keeps the arrival order of the write that produced it
 (landed_at, response_id and body positions), so the merge is "greatest order
 wins" between stored and new rows.  That makes a replayed or out-of-order
@@ -35,7 +39,7 @@ from meterflow.operators.merge import (
 )
 from meterflow.session import scratch_path
 
-PARTITION = "ts_month"
+PARTITION = "ts_date"
 READING_STORE_SCHEMA = (
     schemas.READINGS
     + ", landed_at TIMESTAMP, response_id BIGINT, node_pos INT, series_pos INT, point_pos INT"
@@ -77,11 +81,12 @@ def null_safe_key_join(left: DataFrame, right: DataFrame, key: Sequence[str], ho
 
 
 class ReadingsStore:
-    """The readings table at ``path`` (Parquet, partitioned by UTC month)."""
+    """The readings table at ``path`` (Parquet, partitioned by UTC date)."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, node_buckets: int = 4):
         self.spark = spark
         self.path = path
+        self.node_buckets = node_buckets
 
     def exists(self) -> bool:
         return _exists(self.spark, self.path, READING_STORE_SCHEMA)
@@ -96,16 +101,16 @@ class ReadingsStore:
     def upsert(self, writes: DataFrame) -> list:
         """Merge cleaned writes (see ``reading_writes``) into the table.
 
-        Returns the list of month partitions that were rewritten.
+        Returns the list of day partitions that were rewritten.
         """
         spark = self.spark
         staging = scratch_path(spark, "staging-readings")
         batch_path = f"{staging}/batch"
         merged_path = f"{staging}/merged"
         winners = readings_from_writes(writes, keep_order=True).withColumn(
-            PARTITION, F.trunc(F.to_date("ts"), "month")
+            PARTITION, F.to_date("ts")
         )
-        winners.write.partitionBy(PARTITION).parquet(batch_path)
+        self._layout(winners).write.partitionBy(PARTITION).parquet(batch_path)
         batch = spark.read.schema(READING_STORE_SCHEMA).parquet(batch_path)
         # The list of touched partitions is the only thing brought to the driver.
         touched = sorted(r[0] for r in batch.select(PARTITION).distinct().collect())
@@ -118,9 +123,9 @@ class ReadingsStore:
             stored = self.read_with_order().where(F.col(PARTITION).isin(touched))
             combined = stored.unionByName(batch)
             merged = readings_from_writes(combined, keep_order=True).withColumn(
-                PARTITION, F.trunc(F.to_date("ts"), "month")
+                PARTITION, F.to_date("ts")
             )
-            merged.write.partitionBy(PARTITION).parquet(merged_path)
+            self._layout(merged).write.partitionBy(PARTITION).parquet(merged_path)
             (
                 spark.read.schema(READING_STORE_SCHEMA)
                 .parquet(merged_path)
@@ -133,6 +138,19 @@ class ReadingsStore:
         finally:
             remove_own_folder(spark, staging)
 
+    def _layout(self, df: DataFrame) -> DataFrame:
+        """Cluster rows by (day, node bucket) and sort them by node and time.
+
+        Each write task then holds few days, so a day is a few files rather
+        than one per shuffle partition; ``node_buckets`` spreads a large day
+        over that many tasks (hashing the node, so a hot building's nodes
+        still spread).
+        """
+        bucket = F.pmod(F.xxhash64("node_id"), F.lit(self.node_buckets))
+        return df.repartition(F.col(PARTITION), bucket).sortWithinPartitions(
+            PARTITION, "node_id", "ts"
+        )
+
     def marks(self, by: Sequence[str] = ("account_id", "utl")) -> DataFrame:
         """High-water marks: greatest stored ts per ``by`` (NULL values count)."""
         return self.read().groupBy(*by).agg(F.max("ts").alias("mark"))
