@@ -173,13 +173,49 @@ class InvoiceLinesStore:
         return self.read_with_order().select(*schemas.INVOICE_LINE_COLUMNS)
 
     def insert_new(self, items: DataFrame) -> None:
-        """Append the first candidate line of each key the table lacks."""
-        lines = invoice_lines_from_items(items, keep_order=True)
-        if self.exists():
-            lines = null_safe_key_join(
-                lines, self.read_with_order(), schemas.INVOICE_LINE_KEY, "left_anti"
-            )
-        lines.write.mode("append").parquet(self.path)
+        """Append the first candidate line of each key the table lacks.
+
+        Batches normally arrive in landing order, so stored lines are never
+        touched.  If a batch holds an earlier write of a stored key (files
+        taken out of order), the table is rewritten once with the earliest
+        write per key, which is what in-order arrival would have stored.
+        """
+        spark = self.spark
+        staging = scratch_path(spark, "staging-invoice-lines")
+        try:
+            invoice_lines_from_items(items, keep_order=True).write.parquet(staging)
+            lines = spark.read.schema(INVOICE_STORE_SCHEMA).parquet(staging)
+            if not self.exists():
+                lines.write.mode("append").parquet(self.path)
+                return
+            stored = self.read_with_order()
+            if self._earlier_than_stored(lines, stored):
+                merged = invoice_lines_from_items(stored.unionByName(lines), keep_order=True)
+                rewrite = f"{staging}-merged"
+                merged.write.parquet(rewrite)
+                spark.read.schema(INVOICE_STORE_SCHEMA).parquet(rewrite).write.mode(
+                    "overwrite"
+                ).parquet(self.path)
+                remove_own_folder(spark, rewrite)
+                return
+            new = null_safe_key_join(lines, stored, schemas.INVOICE_LINE_KEY, "left_anti")
+            new.write.mode("append").parquet(self.path)
+        finally:
+            remove_own_folder(spark, staging)
+
+    @staticmethod
+    def _earlier_than_stored(lines: DataFrame, stored: DataFrame) -> bool:
+        order = [F.col(c) for c in INVOICE_ORDER]
+        s = stored.select(
+            *[F.col(k).alias(f"_s_{k}") for k in schemas.INVOICE_LINE_KEY],
+            F.struct(*order).alias("_s_order"),
+        )
+        cond = None
+        for k in schemas.INVOICE_LINE_KEY:
+            c = F.col(k).eqNullSafe(F.col(f"_s_{k}"))
+            cond = c if cond is None else cond & c
+        joined = lines.join(s, cond).where(F.struct(*order) < F.col("_s_order"))
+        return len(joined.limit(1).collect()) > 0
 
 
 class QuarantineStore:
