@@ -4,9 +4,10 @@ Readings (last write wins) are partitioned by the UTC date of ``ts``.  An
 upsert merges a batch only with the days it touches and rewrites just those
 partitions (dynamic partition overwrite); every other file stays untouched.
 A ten-minute incremental batch touches a day or two, so the rewrite stays
-small however long the history grows.  Before writing, rows are clustered by
-(day, node bucket) and sorted by node and time, so each day is a few files
-whose min/max statistics let node and time filters skip row groups.
+small however long the history grows.  Before writing, rows are grouped by
+day (adaptive execution sizes the write tasks) and sorted by node and time,
+so a day is a few files whose min/max statistics let node and time filters
+skip row groups.
 Each stored row keeps the arrival order of the write that produced it
 (landed_at, response_id and body positions), so the merge is "greatest order
 wins" between stored and new rows.  That makes a replayed or out-of-order
@@ -83,10 +84,9 @@ def null_safe_key_join(left: DataFrame, right: DataFrame, key: Sequence[str], ho
 class ReadingsStore:
     """The readings table at ``path`` (Parquet, partitioned by UTC date)."""
 
-    def __init__(self, spark: SparkSession, path: str, node_buckets: int = 4):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.node_buckets = node_buckets
 
     def exists(self) -> bool:
         return _exists(self.spark, self.path, READING_STORE_SCHEMA)
@@ -101,25 +101,25 @@ class ReadingsStore:
     def upsert(self, writes: DataFrame) -> list:
         """Merge cleaned writes (see ``reading_writes``) into the table.
 
-        Returns the list of day partitions that were rewritten.
+        Returns the list of day partitions that were written.
         """
         spark = self.spark
-        staging = scratch_path(spark, "staging-readings")
-        batch_path = f"{staging}/batch"
-        merged_path = f"{staging}/merged"
         winners = readings_from_writes(writes, keep_order=True).withColumn(
             PARTITION, F.to_date("ts")
         )
-        self._layout(winners).write.partitionBy(PARTITION).parquet(batch_path)
-        batch = spark.read.schema(READING_STORE_SCHEMA).parquet(batch_path)
-        # The list of touched partitions is the only thing brought to the driver.
-        touched = sorted(r[0] for r in batch.select(PARTITION).distinct().collect())
+        if not self.exists():
+            # First load: nothing to merge with, write the table directly.
+            self._layout(winners).write.partitionBy(PARTITION).parquet(self.path)
+            return self._days(self.read_with_order())
+        staging = scratch_path(spark, "staging-readings")
+        batch_path = f"{staging}/batch"
+        merged_path = f"{staging}/merged"
         try:
+            self._layout(winners).write.partitionBy(PARTITION).parquet(batch_path)
+            batch = spark.read.schema(READING_STORE_SCHEMA).parquet(batch_path)
+            touched = self._days(batch)
             if not touched:
                 return []
-            if not self.exists():
-                batch.write.mode("overwrite").partitionBy(PARTITION).parquet(self.path)
-                return touched
             stored = self.read_with_order().where(F.col(PARTITION).isin(touched))
             combined = stored.unionByName(batch)
             merged = readings_from_writes(combined, keep_order=True).withColumn(
@@ -138,18 +138,20 @@ class ReadingsStore:
         finally:
             remove_own_folder(spark, staging)
 
+    @staticmethod
+    def _days(table: DataFrame) -> list:
+        """The day partitions present (the only rows brought to the driver)."""
+        return sorted(r[0] for r in table.select(PARTITION).distinct().collect())
+
     def _layout(self, df: DataFrame) -> DataFrame:
-        """Cluster rows by (day, node bucket) and sort them by node and time.
+        """Group rows by day for writing and sort them by node and time.
 
-        Each write task then holds few days, so a day is a few files rather
-        than one per shuffle partition; ``node_buckets`` spreads a large day
-        over that many tasks (hashing the node, so a hot building's nodes
-        still spread).
+        The rebalance hint lets adaptive execution size the write tasks from
+        the real data: a large day is split over several tasks, small days
+        are packed into one, so files stay near the advisory partition size
+        at any scale instead of one per day and shuffle partition.
         """
-        bucket = F.pmod(F.xxhash64("node_id"), F.lit(self.node_buckets))
-        return df.repartition(F.col(PARTITION), bucket).sortWithinPartitions(
-            PARTITION, "node_id", "ts"
-        )
+        return df.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, "node_id", "ts")
 
     def marks(self, by: Sequence[str] = ("account_id", "utl")) -> DataFrame:
         """High-water marks: greatest stored ts per ``by`` (NULL values count)."""
