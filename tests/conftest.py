@@ -5,8 +5,16 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the package like executors of a cluster where it
+    # is installed.
+    os.environ["PYTHONPATH"] = os.pathsep.join(
+        p for p in (REPO, os.environ.get("PYTHONPATH")) if p
+    )
     checkpoints = tempfile.mkdtemp(prefix="meterflow-tests-")
     session = (
         SparkSession.builder.master("local[4]")
