@@ -36,9 +36,10 @@ def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
 
     Parsing bodies is the expensive step and runs where the rows are read.
     A landing zone of a few large files (one Parquet row group each) would
-    otherwise parse on a handful of tasks.  Hashing on response_id keeps
-    copies together; a landing of many files already has enough splits and
-    is left as it is, so big inputs pay no extra shuffle.
+    otherwise parse on a handful of tasks.  Rows are dealt round-robin, so
+    even a response re-delivered many times spreads evenly (its copies need
+    not meet: the keyed merges absorb them).  A landing of many files already
+    has enough splits and is left as it is, so big inputs pay no shuffle.
     """
     target = spark.sparkContext.defaultParallelism
     try:
@@ -47,7 +48,7 @@ def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
         return df
     if splits >= target:
         return df
-    return df.repartition(target * 2, "response_id")
+    return df.repartition(target * 2)
 
 
 def reading_responses(spark: SparkSession, data_dir: str) -> DataFrame:
