@@ -121,10 +121,11 @@ def insert_new_invoice_lines(
     spark: SparkSession, data_dir: str, cutoff: dt.datetime = BATCH_CUTOFF
 ) -> DataFrame:
     """Stored lines of everything landed before ``cutoff`` plus the unseen
-    keys of the later batch (inserted twice to show the replay is a no-op)."""
+    keys of the later batch (inserted twice to show the replay is a no-op).
+    The table lives at a fixed place per landing and cut-off."""
     land = Landing(spark, data_dir)
     store = InvoiceLinesStore(
-        spark, os.path.join(tables_root(spark, data_dir), f"insert-{os.urandom(6).hex()}")
+        spark, os.path.join(tables_root(spark, data_dir), f"insert-{cutoff:%Y%m%dT%H%M%S}")
     )
     store.insert_new(land.invoice_items(land.invoices_landed_before(cutoff)))
     batch = land.invoice_items(land.invoices_landed_from(cutoff))

@@ -95,6 +95,10 @@ def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ loads
 
 
+def _job_table(spark: SparkSession, data_dir: str, job: str, cutoff: dt.datetime) -> str:
+    return os.path.join(tables_root(spark, data_dir), f"{job}-{cutoff:%Y%m%dT%H%M%S}")
+
+
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings table of all landed responses (computed, not stored)."""
     return Landing(spark, data_dir).readings()
@@ -127,11 +131,13 @@ def upsert_readings(
 ) -> DataFrame:
     """Merge the responses landed from ``cutoff`` on into a stored table
     holding the readings of everything landed before it, then merge the same
-    batch again (a replay), and return the stored table."""
+    batch again (a replay), and return the stored table.
+
+    The table lives at a fixed place per landing and cut-off; running the
+    job again replays both merges, which changes nothing.
+    """
     land = Landing(spark, data_dir)
-    store = ReadingsStore(
-        spark, os.path.join(tables_root(spark, data_dir), f"upsert-{os.urandom(6).hex()}")
-    )
+    store = ReadingsStore(spark, _job_table(spark, data_dir, "upsert", cutoff))
     store.upsert(land.reading_writes(land.landed_before(cutoff)))
     batch = land.reading_writes(land.landed_from(cutoff))
     store.upsert(batch)
@@ -147,9 +153,7 @@ def incremental_catch_up(
     stored high-water mark of their (account, utility); older corrections are
     ignored.  Only touched month partitions are rewritten."""
     land = Landing(spark, data_dir)
-    store = ReadingsStore(
-        spark, os.path.join(tables_root(spark, data_dir), f"catchup-{os.urandom(6).hex()}")
-    )
+    store = ReadingsStore(spark, _job_table(spark, data_dir, "catch_up", cutoff))
     store.upsert(land.reading_writes(land.landed_before(cutoff)))
     marks = store.marks(by=("account_id", "utl"))
     writes = land.reading_writes(land.landed_from(cutoff))
