@@ -160,8 +160,26 @@ def reading_points(parsed: DataFrame, *extra: str) -> DataFrame:
     return explode_with_position(series, keep, "values", "point_pos", "p")
 
 
+def value_json(value: Column, value_text: Column) -> Column:
+    """A point's value as compact JSON text; NULL when absent.
+
+    Numbers keep their decimal text (``2.0`` stays ``2.0``); when that text
+    would be in exponent form the plain decimal of the VARIANT is used.
+    Strings are quoted and escaped, JSON null is ``null``.
+    """
+    kind = F.schema_of_variant(value)
+    is_number = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+    use_text = is_number & value_text.isNotNull() & ~value_text.contains("E")
+    return F.when(value.isNull(), F.lit(None).cast("string")).when(use_text, value_text).otherwise(
+        F.to_json(value)
+    )
+
+
 def flatten_reading_points(parsed: DataFrame) -> DataFrame:
-    """Points with their raw time and value text (no validation)."""
+    """Points with their raw time and value text (no validation).
+
+    ``parsed`` comes from ``parse_reading_bodies_with_value_text``.
+    """
     return reading_points(parsed).select(
         "response_id",
         "node_pos",
@@ -173,7 +191,7 @@ def flatten_reading_points(parsed: DataFrame) -> DataFrame:
         "unit",
         "utl",
         F.col("p.Time").alias("time_epoch"),
-        F.to_json(F.col("p.Value")).alias("value_json"),
+        value_json(F.col("p.Value"), F.col("p.ValueText")).alias("value_json"),
     )
 
 
@@ -298,7 +316,10 @@ def invoice_items(parsed: DataFrame, *extra: str) -> DataFrame:
 
 
 def flatten_invoice_items(parsed: DataFrame) -> DataFrame:
-    """Items with raw fields (no validation), quantity as JSON text."""
+    """Items with raw fields (no validation), quantity as JSON text.
+
+    ``parsed`` comes from ``parse_invoice_bodies_with_quantity_text``.
+    """
     return invoice_items(parsed, "account_id").select(
         "response_id",
         "account_id",
@@ -310,7 +331,7 @@ def flatten_invoice_items(parsed: DataFrame) -> DataFrame:
         "invoice_end",
         "part_name",
         "part_vat",
-        F.to_json(F.col("it.Quantity")).alias("quantity_json"),
+        value_json(F.col("it.Quantity"), F.col("it.QuantityText")).alias("quantity_json"),
         F.col("it.QuantityUnit").alias("quantity_unit"),
         F.col("it.Total").alias("total"),
         F.col("it.Rate").alias("rate"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.cleaning import epoch_to_utc, gross_rate, gross_total, with_clean_quantity
 from meterflow.functions.rounding import exact_round
 from meterflow.operators import payloads, pricing
+from meterflow.sources import landed
 from meterflow.operators.merge import INVOICE_ORDER
 from meterflow.plans.landing import BATCH_CUTOFF, REPORT_AS_OF, Landing
 from meterflow.session import tables_root
@@ -49,7 +50,10 @@ def scan_invoice_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per invoice item with invoice and part fields (no validation)."""
-    flat = payloads.flatten_invoice_items(_parsed(spark, data_dir))
+    parsed = landed.parse_invoice_bodies_with_quantity_text(
+        Landing(spark, data_dir).invoice_responses
+    )
+    flat = payloads.flatten_invoice_items(parsed)
     return _distinct_items(
         flat.withColumns({c: F.col(c).cast("int") for c in ITEM_POSITIONS[1:]})
     )

@@ -17,6 +17,7 @@ from meterflow import schemas
 from meterflow.functions.cleaning import epoch_to_utc, with_clean_value
 from meterflow.functions.keys import row_id
 from meterflow.operators import payloads, series
+from meterflow.sources import landed
 from meterflow.plans.landing import (
     BATCH_CUTOFF,
     REPORT_NOW,
@@ -61,14 +62,19 @@ def _distinct_points(points: DataFrame) -> DataFrame:
 
 def flatten_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per point of every 200 response whose body parses."""
-    parsed = Landing(spark, data_dir).reading_verdicts()
+    parsed = landed.parse_reading_bodies_with_value_text(
+        Landing(spark, data_dir).reading_responses
+    )
     return _distinct_points(payloads.flatten_reading_points(parsed))
 
 
 def decode_epoch_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point times as UTC wall-clock timestamps (points without Time dropped)."""
-    flat = flatten_readings(spark, data_dir)
-    return flat.where(F.col("time_epoch").isNotNull()).select(
+    parsed = Landing(spark, data_dir).reading_verdicts()
+    points = payloads.reading_points(parsed).select(
+        "response_id", "node_pos", "series_pos", "point_pos", F.col("p.Time").alias("time_epoch")
+    )
+    return _distinct_points(points).where(F.col("time_epoch").isNotNull()).select(
         "response_id",
         "node_pos",
         "series_pos",

@@ -13,6 +13,8 @@ READING_NODE = (
     "Utl: STRING, Values: ARRAY<STRUCT<Time: BIGINT, Value: VARIANT>>>>>"
 )
 READING_BODY = f"ARRAY<{READING_NODE}>"
+# The same with point values as text: a number's text, a string's content.
+READING_BODY_TEXT_VALUES = READING_BODY.replace("Value: VARIANT", "Value: STRING")
 
 # One element of an invoice response body.
 INVOICE = (
@@ -21,6 +23,8 @@ INVOICE = (
     "QuantityUnit: STRING, Total: DOUBLE, Rate: DOUBLE, Start: BIGINT, End: BIGINT>>>>>"
 )
 INVOICE_BODY = f"ARRAY<{INVOICE}>"
+# The same with item quantities as text.
+INVOICE_BODY_TEXT_QUANTITIES = INVOICE_BODY.replace("Quantity: VARIANT", "Quantity: STRING")
 
 READING_RESPONSES = (
     "response_id BIGINT, account_id BIGINT, request_node_id BIGINT, selector STRING, "

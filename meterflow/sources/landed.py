@@ -80,6 +80,35 @@ def parse_reading_bodies(responses: DataFrame) -> DataFrame:
     ).drop("body")
 
 
+def parse_reading_bodies_with_value_text(responses: DataFrame) -> DataFrame:
+    """Like ``parse_reading_bodies``, with each point also carrying
+    ``ValueText``: the value parsed as text, which keeps a number's decimal
+    form (``2.0``) that the VARIANT value normalises away."""
+    status = F.col("http_status")
+    typed = _parse(F.col("body"), status, schemas.READING_BODY)
+    text = _parse(F.col("body"), status, schemas.READING_BODY_TEXT_VALUES)
+
+    def points(p, q):
+        return F.struct(p["Time"].alias("Time"), p["Value"].alias("Value"), q["Value"].alias("ValueText"))
+
+    def series(s, t):
+        return F.struct(
+            s["Func"].alias("Func"),
+            s["Unit"].alias("Unit"),
+            s["Utl"].alias("Utl"),
+            F.zip_with(s["Values"], t["Values"], points).alias("Values"),
+        )
+
+    def nodes(n, m):
+        return F.struct(
+            n["ID"].alias("ID"),
+            n["Name"].alias("Name"),
+            F.zip_with(n["Result"], m["Result"], series).alias("Result"),
+        )
+
+    return responses.withColumn("nodes", F.zip_with(typed, text, nodes)).drop("body")
+
+
 def parse_invoice_bodies(responses: DataFrame) -> DataFrame:
     """Add ``invoices``: the body parsed with the fixed invoice schema."""
     return responses.withColumn(
@@ -87,6 +116,37 @@ def parse_invoice_bodies(responses: DataFrame) -> DataFrame:
     ).drop("body")
 
 
+def parse_invoice_bodies_with_quantity_text(responses: DataFrame) -> DataFrame:
+    """Like ``parse_invoice_bodies``, with each item also carrying
+    ``QuantityText``: the quantity parsed as text (a number's decimal form)."""
+    status = F.col("http_status")
+    typed = _parse(F.col("body"), status, schemas.INVOICE_BODY)
+    text = _parse(F.col("body"), status, schemas.INVOICE_BODY_TEXT_QUANTITIES)
+    item_fields = ("Quantity", "QuantityUnit", "Total", "Rate", "Start", "End")
+
+    def items(it, jt):
+        return F.struct(
+            *[it[f].alias(f) for f in item_fields], jt["Quantity"].alias("QuantityText")
+        )
+
+    def parts(p, q):
+        return F.struct(
+            p["Name"].alias("Name"),
+            p["VAT"].alias("VAT"),
+            F.zip_with(p["Items"], q["Items"], items).alias("Items"),
+        )
+
+    def invoices(i, j):
+        return F.struct(
+            i["Billing"].alias("Billing"),
+            i["Start"].alias("Start"),
+            i["End"].alias("End"),
+            F.zip_with(i["Parts"], j["Parts"], parts).alias("Parts"),
+        )
+
+    return responses.withColumn("invoices", F.zip_with(typed, text, invoices)).drop("body")
+
+
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """One row per response_id (landed copies are identical).
 
