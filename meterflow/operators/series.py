@@ -89,18 +89,14 @@ def resume_ranges(
 
     The stored mark when there is one; else, for utilities with a backfill
     horizon, ``now`` minus that many days floored to the hour; else NULL
-    (the whole history).  The utility catalogue is a handful of rows and is
-    broadcast to the accounts.
+    (the whole history).  The utility catalogue is a handful of rows, read
+    once as a scalar subquery.
     """
     roots = accounts.where(F.col("node_id").isNotNull()).select("account_id", "node_id")
-    # The catalogue as one list (one row), attached to every account and
-    # exploded: each account gets one row per utility.
-    catalogue = utilities.agg(
-        F.collect_list(F.struct("utl", "func", "backfill_days")).alias("_catalogue")
-    )
-    pairs = roots.join(F.broadcast(catalogue), how="inner").select(
-        "account_id", "node_id", F.inline("_catalogue")
-    )
+    # The catalogue as one list (a scalar subquery), exploded on every
+    # account: each account gets one row per utility.
+    catalogue = utilities.agg(F.collect_list(F.struct("utl", "func", "backfill_days"))).scalar()
+    pairs = roots.select("account_id", "node_id", F.inline(catalogue))
     m = marks.select(F.col("account_id").alias("_m_account"), F.col("utl").alias("_m_utl"), "mark")
     joined = pairs.join(
         m, (F.col("account_id") == F.col("_m_account")) & (F.col("utl") == F.col("_m_utl")), "left"

@@ -75,9 +75,7 @@ def approx_heavy_nodes(spark: SparkSession, data_dir: str, share: float = 0.015)
         ).alias("points"),
     ).dropDuplicates(["response_id", "node_pos"])
     per_node = entries.groupBy("node_id").agg(F.sum("points").alias("est_points"))
-    total = per_node.agg(F.sum("est_points").alias("_total"))
-    return (
-        per_node.join(F.broadcast(total), how="inner")
-        .where(F.col("est_points") >= F.lit(share) * F.col("_total"))
-        .select("node_id", F.col("est_points").cast("long").alias("est_points"))
+    total = per_node.agg(F.sum("est_points")).scalar()
+    return per_node.where(F.col("est_points") >= F.lit(share) * total).select(
+        "node_id", F.col("est_points").cast("long").alias("est_points")
     )
