@@ -35,12 +35,6 @@ def exact_mean(c: Column, decimal_type: str = VALUE_DECIMAL) -> Column:
     return total / F.nullif(F.count(c), F.lit(0))
 
 
-def measure(func: Column, value: Column) -> tuple[Column, Column]:
-    """The per-group aggregates a rollup needs to reduce a value by its
-    function: (sum, mean); the caller picks by ``func``."""
-    return exact_sum(value), exact_mean(value)
-
-
 def reduce_by_function(func: Column, value: Column) -> Column:
     """Mean for 'val', sum otherwise (NULL function included)."""
     return F.when(func == F.lit("val"), exact_mean(value)).otherwise(exact_sum(value))
