@@ -145,12 +145,3 @@ def parse_invoice_bodies_with_quantity_text(responses: DataFrame) -> DataFrame:
         )
 
     return responses.withColumn("invoices", F.zip_with(typed, text, invoices)).drop("body")
-
-
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per response_id (landed copies are identical).
-
-    This shuffles whole rows, bodies included; prefer deduplicating after the
-    body has been reduced.  Used where the landed row itself is the output.
-    """
-    return responses.dropDuplicates(["response_id"])
