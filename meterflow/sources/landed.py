@@ -48,7 +48,10 @@ def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
         return df
     if splits >= target:
         return df
-    return df.repartition(target * 2)
+    # A seeded random key rather than round-robin: round-robin sorts every
+    # row (bodies included) first to make retries reproducible, while the
+    # seeded value is reproduced by a retried task from the same split.
+    return df.repartition(target * 2, F.rand(seed=17))
 
 
 def reading_responses(spark: SparkSession, data_dir: str) -> DataFrame:
