@@ -11,6 +11,7 @@ import pytest
 import brute_force
 from meterflow.plans import approx, monitoring
 from meterflow.streaming import jobs
+from test_streaming import _land_in_parts
 
 
 @pytest.fixture(scope="module")
@@ -86,7 +87,9 @@ def test_approximations_within_bounds(spark, folder):
 def test_reject_monitor_stream(spark, folder, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
-    shutil.copy(os.path.join(folder, "reading_responses.parquet"), landing)
+    parts = _land_in_parts(folder, landing, "reading_responses", 3)
+    # A re-delivered file: every response in it was already landed.
+    shutil.copy(parts[0], os.path.join(landing, "reading_responses-copy.parquet"))
     want = defaultdict(lambda: [0, 0])
     seen = set()
     for r in brute_force.rows(os.path.join(folder, "reading_responses.parquet")):
