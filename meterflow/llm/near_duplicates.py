@@ -277,6 +277,8 @@ def _linked(pairs: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
         near = near.join(sketch.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
     near = keep(near.mapInArrow(_agreeing, "a long, b long"), "pairs")
     wanted = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # The ids wanted grow with the corpus, so they are shuffled at every size.
+    wanted = wanted.hint("shuffle_hash")
     runs = keep(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_run_sets, "doc_id long, runs binary"), "runs")
     for side in "ab":
         near = near.join(runs.select(F.col("doc_id").alias(side), F.col("runs").alias(f"runs_{side}")), side)
