@@ -16,7 +16,7 @@ import pyarrow as pa
 BLOCK_BYTES = 1 << 20
 BLOCK_ROWS = 1 << 15
 
-_MULTIPLIER = 0x9E3779B97F4A7C15
+MULTIPLIER = 0x9E3779B97F4A7C15
 _MODULUS = 1 << 64
 
 
@@ -61,21 +61,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class _Powers:
-    """Powers of the hash multiplier and of its inverse modulo 2^64."""
+_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
-    up = np.ones(1, np.uint64)
-    down = np.ones(1, np.uint64)
 
-    @classmethod
-    def reach(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < n:
-            inverse = pow(_MULTIPLIER, -1, _MODULUS)
-            for name, base in (("up", _MULTIPLIER), ("down", inverse)):
-                powers = np.full(n, base, np.uint64)
-                powers[0] = 1
-                setattr(cls, name, np.cumprod(powers, dtype=np.uint64))
-        return cls.up, cls.down
+def powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least n powers, from 0 up, of an odd number and of its inverse modulo 2^64."""
+    if base not in _POWERS or len(_POWERS[base][0]) < n:
+        table = np.ones((2, max(n, BLOCK_BYTES + 1)), np.uint64)
+        table[0, 1:] = base
+        table[1, 1:] = pow(base, -1, _MODULUS)
+        _POWERS[base] = tuple(np.cumprod(table, axis=1, dtype=np.uint64))
+    return _POWERS[base]
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +110,7 @@ def find_words(texts: pa.Array, classes: np.ndarray = PLAIN_WORDS) -> Words:
     joined[offsets] = False
     start = np.flatnonzero(inside & ~joined[:n])
     end = np.flatnonzero(inside & ~joined[1:]) + 1
-    up, down = _Powers.reach(n + 1)
+    up, down = powers(MULTIPLIER, n + 1)
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(symbols * up[:n], dtype=np.uint64, out=total[1:])
     key = mix((total[end] - total[start]) * down[start])
@@ -134,7 +130,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     whole = np.diff(words.first)[row]
     key = np.zeros(n, np.uint64)
     for k in range(min(size, n)):
-        there = words.key[k:] * np.uint64(pow(_MULTIPLIER, k + 1, _MODULUS))
+        there = words.key[k:] * np.uint64(pow(MULTIPLIER, k + 1, _MODULUS))
         key[: n - k] += np.where(left[: n - k] > k, there, np.uint64(0))
     begins = (left >= size) | ((left == whole) & (whole < size))
     return mix(key[begins]), row[begins]
