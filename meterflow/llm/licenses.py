@@ -16,6 +16,8 @@ import operator
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterflow.llm.staging import keep
+
 #: Notices and opening words of common licences, by SPDX identifier.
 NOTICES = (
     ("MIT", "Released under the MIT License."),
@@ -39,11 +41,21 @@ MIN_SIMILARITY = 0.6
 LICENSE_FILE_SHARE = 0.5
 
 _TOPICS = ("license", "licence", "permission", "permitted", "redistribut", "public domain")
-#: Neighbouring lines that each speak of licensing.
-_STRETCH = rf"(?i)((?:[^\n]*(?:{'|'.join(_TOPICS)})[^\n]*\n?)+)"
 _WORD = r"[^\p{L}\p{N}]+"
 
 
+def _topical(text: Column) -> Column:
+    """Whether a text speaks of licensing; a plain search, as most texts don't."""
+    spellings = {y for x in _TOPICS for y in (x[1:], x[1:].upper(), x.title()[1:])}
+    return functools.reduce(operator.or_, (text.contains(x) for x in sorted(spellings)))
+
+
+def _stretches(text: Column) -> Column:
+    """Neighbouring lines that each speak of licensing, joined."""
+    lines = F.transform(F.split(text, "\n"), lambda x: F.when(_topical(x), x).otherwise(""))
+    return F.filter(F.split(F.array_join(lines, "\n"), "\n\n+"), lambda x: F.trim(x) != "")
+
+
 def _terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), _WORD), lambda x: x != "")
 
@@ -70,16 +82,11 @@ def find_notices(files: DataFrame) -> DataFrame:
     ``share`` is the notice's part of the file's characters.  Files without a
     notice similar enough to a known one are left out.
     """
-    # A plain search for the topic spares most files the search for stretches.
     text = F.col("text")
-    small = F.lower(text)
-    topical = functools.reduce(operator.or_, (small.contains(x) for x in _TOPICS))
-    stretches = F.regexp_extract_all(text, F.lit(_STRETCH), 1)
-    found = (
-        files.where(topical)
-        .select("path", F.length(text).alias("size"), F.explode(F.array_distinct(stretches)).alias("stretch"))
-        .withColumn("part", F.xxhash64("stretch"))
-    )
+    stretch = F.explode_outer(_stretches(text)).alias("stretch")
+    found = files.where(_topical(text)).select("path", F.length(text).alias("size"), stretch)
+    # Kept, so that texts are read once; few files have a stretch.
+    found = keep(found.where("stretch is not null").withColumn("part", F.xxhash64("stretch")), "license-lines")
     # Equal stretches are compared once, however many files hold them.
     distinct = found.groupBy("part").agg(F.min("stretch").alias("stretch"))
     counts = (
@@ -119,7 +126,7 @@ def scan_licenses(files: DataFrame) -> DataFrame:
     files lie in one directory, the one most like a known notice counts.
     """
     files = files.drop("license", "similarity", "license_path")
-    notices = find_notices(files.where("path is not null").select("path", "text"))
+    notices = keep(find_notices(files.where("path is not null").select("path", "text")), "licenses")
     folder = F.regexp_replace("path", "[^/]*$", "")
     rank = F.struct("similarity", "license", "path")
     covers = (
