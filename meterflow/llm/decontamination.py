@@ -60,7 +60,7 @@ class ItemIndex:
         length = weights.sum(axis=0)
         having = (weights > 0).sum(axis=1, keepdims=True)
         rarity = np.log(1 + (len(found) - having + 0.5) / (having + 0.5))
-        weights = rarity * weights * (K1 + 1) / (weights + K1 * (1 - B + B * length / max(length.mean(), 1e-9)))
+        weights = rarity * weights * (K1 + 1) / (weights + K1 * (1 - B + B * length / max(length.sum() / max(len(found), 1), 1e-9)))
         weights /= np.maximum(weights.sum(axis=0), 1e-9)
 
         self.postings = []  # for each block, by term: items and their weights
