@@ -1,10 +1,10 @@
 """Node hierarchy: ancestor closure and subtree totals.
 
-The closure pairs every node with itself and each of its ancestors.  It is
-built by joining the pairs found so far with the parent edges, one level per
-step, until a step adds nothing; the number of steps is the tree's depth,
-not its size.  All data stays in Spark; the driver only sees one count per
-level.
+The closure pairs every node with itself and each of its ancestors.  Each step
+joins the pairs found so far with themselves, which doubles the distance they
+span, until a step adds nothing: the number of steps grows with the logarithm
+of the tree's depth.  Steps are written to the shared workspace, so plans stay
+short; the driver only sees one count per step.
 """
 
 from __future__ import annotations
@@ -14,34 +14,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_DEPTH = 64
+from meterflow.session import scratch_path
 
 
-def ancestor_pairs(nodes: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def ancestor_pairs(nodes: DataFrame) -> DataFrame:
     """(node_id, ancestor_id) for every node and each ancestor, self included.
 
     ``nodes`` has node_id and parent_node_id.  A cycle in the parent links
     stops growing once every pair on it is known (pairs are deduplicated).
     """
     edges = nodes.where(F.col("parent_node_id").isNotNull()).select(
-        F.col("node_id").alias("_child"), F.col("parent_node_id").alias("_parent")
+        "node_id", F.col("parent_node_id").alias("ancestor_id")
     )
-    pairs = nodes.select("node_id", F.col("node_id").alias("ancestor_id")).distinct()
-    frontier = pairs
-    for _ in range(max_depth):
-        step = (
-            frontier.join(edges, frontier["ancestor_id"] == edges["_child"])
-            .select("node_id", F.col("_parent").alias("ancestor_id"))
-            .join(pairs, ["node_id", "ancestor_id"], "left_anti")
-            .distinct()
-            .cache()
-        )
-        if step.count() == 0:
-            step.unpersist()
-            break
-        pairs = pairs.unionByName(step)
-        frontier = step
-    return pairs
+    spark = nodes.sparkSession
+    own = nodes.select("node_id", F.col("node_id").alias("ancestor_id"))
+    pairs = own.unionByName(edges).distinct()
+    known = -1
+    while True:
+        path = scratch_path(spark, "ancestors")
+        pairs.write.parquet(path)
+        pairs = spark.read.schema(pairs.schema).parquet(path)
+        count = pairs.count()
+        if count == known:
+            return pairs
+        known = count
+        further = pairs.select(F.col("node_id").alias("_via"), F.col("ancestor_id").alias("_top"))
+        beyond = pairs.join(further, F.col("ancestor_id") == F.col("_via"))
+        pairs = pairs.unionByName(beyond.select("node_id", F.col("_top").alias("ancestor_id"))).distinct()
 
 
 def subtree_totals(

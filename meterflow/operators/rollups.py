@@ -21,17 +21,19 @@ from pyspark.sql import functions as F
 from meterflow.functions.periods import DEFAULT_TZ, local_period
 
 COST_COLUMN = {"month": "total_monthly_cost", "week": "total_weekly_cost", "day": "total_daily_cost"}
-VALUE_DECIMAL = "decimal(20,3)"
+#: Wide enough for any stored value up to 1e35; a larger one fails the query
+#: instead of dropping out of its sum.
+VALUE_DECIMAL = "decimal(38,3)"
 
 
 def exact_sum(c: Column, decimal_type: str = VALUE_DECIMAL) -> Column:
     """Sum of a double column via exact decimals, returned as double."""
-    return F.sum(c.try_cast(decimal_type)).cast("double")
+    return F.sum(c.cast(decimal_type)).cast("double")
 
 
 def exact_mean(c: Column, decimal_type: str = VALUE_DECIMAL) -> Column:
     """Mean of a double column: the exact decimal sum over the non-NULL count."""
-    total = F.sum(c.try_cast(decimal_type)).cast("double")
+    total = F.sum(c.cast(decimal_type)).cast("double")
     return total / F.nullif(F.count(c), F.lit(0))
 
 
@@ -57,7 +59,7 @@ def cost_rollup(
     cost_type = "decimal(38,5)"
     return keyed.groupBy(*by, "period", "func", "unit", "utl").agg(
         reduce_by_function(F.col("func"), F.col("value")).alias("aggregated_value"),
-        exact_mean(F.col("cost_rate"), "decimal(18,2)").alias("avg_cost_rate"),
+        exact_mean(F.col("cost_rate"), "decimal(38,2)").alias("avg_cost_rate"),
         exact_sum(F.col("total_cost"), cost_type).alias(cost_column),
     )
 

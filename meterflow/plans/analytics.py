@@ -54,7 +54,7 @@ def rolling_7day_consumption(
     daily = (
         r.withColumn("day", local_period(F.col("ts"), "day", tz))
         .groupBy("account_id", "node_id", "utl", "day")
-        .agg(F.sum(F.col("value").try_cast("decimal(20,3)")).alias("_daily"))
+        .agg(F.sum(F.col("value").cast("decimal(38,3)")).alias("_daily"))
     )
     day_no = F.unix_date(F.to_date("day"))
     w = (
@@ -80,7 +80,7 @@ def node_tree_rollup(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -
         .where(F.col("func") == F.lit("con"))
         .withColumn("month", local_period(F.col("ts"), "month", tz))
         .groupBy("node_id", "utl", "month")
-        .agg(F.sum(F.col("value").try_cast("decimal(20,3)")).alias("own"))
+        .agg(F.sum(F.col("value").cast("decimal(38,3)")).alias("own"))
         .where(F.col("own").isNotNull())
     )
     return hierarchy.subtree_totals(own, land.table("meter_nodes"), "own", ["utl", "month"]).select(

@@ -157,11 +157,13 @@ def incremental_catch_up(
     """One catch-up run over a stored state of everything landed before
     ``cutoff``: responses landed later contribute only points at or after the
     stored high-water mark of their (account, utility); older corrections are
-    ignored.  Only touched month partitions are rewritten."""
+    ignored.  The marks are those of the state before the cut-off, kept from the
+    first run, so a repeated run takes in what has landed since.  Only touched
+    day partitions are rewritten."""
     land = Landing(spark, data_dir)
     store = ReadingsStore(spark, _job_table(spark, data_dir, "catch_up", cutoff))
     store.upsert(land.reading_writes(land.landed_before(cutoff)))
-    marks = store.marks(by=("account_id", "utl"))
+    marks = store.first_marks(by=("account_id", "utl"))
     writes = land.reading_writes(land.landed_from(cutoff))
     newer = series.at_or_after_marks(writes, marks)
     store.upsert(newer)

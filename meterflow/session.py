@@ -8,17 +8,20 @@ so jobs pin it to UTC.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import os
-import pathlib
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+#: Layout of the stored tables; raised when a change makes older ones unreadable.
+TABLE_FORMAT = 2
+
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # The size of a NULL array is NULL, and overflow fails instead of giving NULL.
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -38,14 +41,17 @@ def workspace_root(spark: SparkSession) -> str:
     """Shared folder for stored tables, staging and stream checkpoints.
 
     It is the folder the cluster names in ``spark.checkpoint.dir``; every
-    executor must be able to reach it.  Only a session that has no such
-    setting (a single-machine session, as in tests) gets a fresh local
-    folder, which is then recorded as its checkpoint directory.
+    executor must be able to reach it.  Only a single-machine session
+    without the setting, as in tests, gets a fresh local folder, which is then
+    recorded as its checkpoint directory; on a cluster its absence is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="meterflow-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -56,24 +62,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(workspace_root(spark), "meterflow", purpose, uuid.uuid4().hex)
 
 
-@functools.lru_cache(maxsize=1)
-def code_fingerprint() -> str:
-    """Digest of this package's Python sources."""
-    root = pathlib.Path(__file__).resolve().parent
-    digest = hashlib.sha256()
-    for path in sorted(root.rglob("*.py")):
-        digest.update(str(path.relative_to(root)).encode())
-        digest.update(path.read_bytes())
-    return digest.hexdigest()
-
-
 def tables_root(spark: SparkSession, data_dir: str) -> str:
     """Workspace folder of the stored tables loaded from ``data_dir``.
 
-    The folder also names the code version, so tables written by other
-    code are never merged with (or served instead of) this code's results.
+    The folder also names the table format, so tables of another layout are
+    never merged with (or served instead of) this one's.
     """
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
     return os.path.join(
-        workspace_root(spark), "meterflow", "tables", f"{tag}-{code_fingerprint()[:12]}"
+        workspace_root(spark), "meterflow", "tables", f"{tag}-v{TABLE_FORMAT}"
     )

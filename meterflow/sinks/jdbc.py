@@ -9,6 +9,8 @@ from meterflow import schemas
 
 READINGS_TABLE = "METER_READINGS"
 INVOICE_LINES_TABLE = "INVOICE_LINES"
+#: Rows that one query of a parallel read-back brings, about.
+ROWS_PER_QUERY = 250_000
 
 
 def _driver_for(url: str) -> dict[str, str]:
@@ -29,12 +31,17 @@ def export_tables(readings: DataFrame, invoice_lines: DataFrame, url: str) -> No
         )
 
 
-def read_readings(spark: SparkSession, url: str, partitions: int = 8) -> DataFrame:
+def read_readings(spark: SparkSession, url: str, partitions: int | None = None) -> DataFrame:
     """Read the readings table back with ``partitions`` parallel queries,
-    split on the node id (NULL ids in the first one)."""
+    split on the node id (NULL ids in the first one).  By default their number
+    follows from the table's number of rows."""
+    if partitions is None:
+        counted = f"(SELECT COUNT(*) AS ROW_COUNT FROM {READINGS_TABLE}) counted"
+        rows = spark.read.jdbc(url, counted, properties=_driver_for(url)).first()[0]
+        partitions = int(rows) // ROWS_PER_QUERY + 1
     node = '"node_id"'
     predicates = [
-        f"MOD({node}, {partitions}) = {i}" + (f" OR {node} IS NULL" if i == 0 else "")
+        f"ABS(MOD({node}, {partitions})) = {i}" + (f" OR {node} IS NULL" if i == 0 else "")
         for i in range(partitions)
     ]
     props = {"preferTimestampNTZ": "true", **_driver_for(url)}

@@ -14,7 +14,7 @@ import hashlib
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from meterflow.session import code_fingerprint
+from meterflow.session import TABLE_FORMAT
 
 
 def files_signature(spark: SparkSession, path: str) -> str | None:
@@ -33,7 +33,7 @@ def files_signature(spark: SparkSession, path: str) -> str | None:
         st = files.next()
         entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
     digest = hashlib.sha256("\n".join(sorted(entries)).encode())
-    digest.update(code_fingerprint().encode())
+    digest.update(str(TABLE_FORMAT).encode())
     return digest.hexdigest()
 
 

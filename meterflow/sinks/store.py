@@ -81,6 +81,10 @@ def null_safe_key_join(left: DataFrame, right: DataFrame, key: Sequence[str], ho
     return joined.select(*left.columns)
 
 
+#: Log of publishes: the folder with the merged days, and whether they are in place.
+PUBLISH_SCHEMA = "merged STRING, done BOOLEAN"
+
+
 class ReadingsStore:
     """The readings table at ``path`` (Parquet, partitioned by UTC date)."""
 
@@ -104,6 +108,7 @@ class ReadingsStore:
         Returns the list of day partitions that were written.
         """
         spark = self.spark
+        self._finish_interrupted()
         winners = readings_from_writes(writes, keep_order=True).withColumn(
             PARTITION, F.to_date("ts")
         )
@@ -114,6 +119,7 @@ class ReadingsStore:
         staging = scratch_path(spark, "staging-readings")
         batch_path = f"{staging}/batch"
         merged_path = f"{staging}/merged"
+        publishing = False
         try:
             self._layout(winners).write.partitionBy(PARTITION).parquet(batch_path)
             batch = spark.read.schema(READING_STORE_SCHEMA).parquet(batch_path)
@@ -126,17 +132,50 @@ class ReadingsStore:
                 PARTITION, F.to_date("ts")
             )
             self._layout(merged).write.partitionBy(PARTITION).parquet(merged_path)
-            (
-                spark.read.schema(READING_STORE_SCHEMA)
-                .parquet(merged_path)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(PARTITION)
-                .parquet(self.path)
-            )
+            publishing = True
+            self._note_publish(merged_path, done=False)
+            self._publish(merged_path)
+            self._note_publish(merged_path, done=True)
+            publishing = False
             return touched
         finally:
-            remove_own_folder(spark, staging)
+            # Days are replaced one after another: what a stopped publish was
+            # putting in place stays, for the next run to finish.
+            if not publishing:
+                remove_own_folder(spark, staging)
+
+    def _publish(self, merged_path: str) -> None:
+        """Put merged days in the place of the stored ones."""
+        (
+            self.spark.read.schema(READING_STORE_SCHEMA)
+            .parquet(merged_path)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PARTITION)
+            .parquet(self.path)
+        )
+
+    def _note_publish(self, merged_path: str, done: bool) -> None:
+        row = self.spark.createDataFrame([(merged_path, done)], PUBLISH_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(f"{self.path}-publishes")
+
+    def _finish_interrupted(self) -> None:
+        """Repeat any publish that began and didn't end; it holds whole days."""
+        log = f"{self.path}-publishes"
+        if not _exists(self.spark, log, PUBLISH_SCHEMA):
+            return
+        begun = self.spark.read.schema(PUBLISH_SCHEMA).parquet(log).groupBy("merged").agg(F.max("done").alias("done"))
+        for row in begun.where("not done").collect():
+            self._publish(row["merged"])
+            self._note_publish(row["merged"], done=True)
+
+    def first_marks(self, by: Sequence[str]) -> DataFrame:
+        """High-water marks as they were when first asked for."""
+        path = f"{self.path}-first-marks"
+        schema = self.marks(by).schema
+        if not _exists(self.spark, path, schema):
+            self.marks(by).write.parquet(path)
+        return self.spark.read.schema(schema).parquet(path)
 
     @staticmethod
     def _days(table: DataFrame) -> list:
