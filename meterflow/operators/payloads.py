@@ -7,7 +7,7 @@ shuffle is needed to decide its fate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterflow import schemas
@@ -104,6 +104,14 @@ def with_reading_verdict(parsed: DataFrame) -> DataFrame:
     )
 
 
+def count_malformed(parsed: DataFrame, array: str, bodies: Observation | None = None) -> DataFrame:
+    """Ids and parsed bodies, observing the number of ``malformed`` ones: those
+    of 200 responses that are no JSON array."""
+    malformed = F.count_if((F.col("http_status") == 200) & F.col(array).isNull())
+    narrow = parsed.select("response_id", "http_status", array)
+    return narrow.observe(bodies or "bodies", malformed.alias("malformed"))
+
+
 def keep_accepted(verdicts: DataFrame, parsed: str) -> DataFrame:
     """Null the parsed array of rejected responses, so exploding it yields
     rows of accepted responses only.

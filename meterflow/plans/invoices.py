@@ -15,8 +15,7 @@ from meterflow.sources import landed
 from meterflow.operators.merge import INVOICE_ORDER
 from meterflow.plans.landing import BATCH_CUTOFF, REPORT_AS_OF, Landing
 from meterflow.session import tables_root
-from meterflow.sinks import manifest
-from meterflow.sinks.store import INVOICE_REJECTS_SCHEMA, InvoiceLinesStore, QuarantineStore
+from meterflow.sinks.store import InvoiceLinesStore
 
 ITEM_POSITIONS = ("response_id", "invoice_pos", "part_pos", "item_pos")
 
@@ -93,8 +92,12 @@ def gross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected invoice responses with the first reason that applies."""
-    return payloads.invoice_rejects(Landing(spark, data_dir).invoice_verdicts())
+    """Put rejected invoice responses into the quarantine table, with the first
+    reason that applies, and return that table."""
+    land = Landing(spark, data_dir)
+    quarantine = land.invoice_rejects_store()
+    quarantine.append(payloads.invoice_rejects(land.invoice_verdicts()))
+    return quarantine.read()
 
 
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,20 +107,19 @@ def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch load: quarantine rejected responses, insert the unseen lines of
-    accepted ones into the stored table, record the load's manifest, and
-    return the stored lines (skipped when the manifest is current)."""
+    accepted ones into the stored table, and return the stored lines.  Only
+    files that landed since the last load are read."""
     land = Landing(spark, data_dir)
     store = land.invoice_lines_store()
-    if not land.stored_invoice_lines_current:
-        signature = land.source_signature("invoice_responses")
-        verdicts = land.invoice_verdicts()
-        QuarantineStore(spark, f"{land.root}/invoice_rejects", INVOICE_REJECTS_SCHEMA).append(
-            payloads.invoice_rejects(verdicts)
-        )
+    files = land.loaded_files("invoice_lines", "invoice_responses")
+    responses = files.unread()
+    if responses is not None:
+        verdicts = land.invoice_verdicts(landed.spread(responses, spark))
+        land.invoice_rejects_store().append(payloads.invoice_rejects(verdicts))
         store.insert_new(
             payloads.invoice_item_lines(payloads.keep_accepted(verdicts, "invoices"))
         )
-        manifest.write_manifest(spark, land.manifest_path("invoice_lines"), signature)
+        files.note()
     return store.read()
 
 

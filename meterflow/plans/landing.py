@@ -20,7 +20,14 @@ from meterflow.operators import payloads, series
 from meterflow.operators.merge import invoice_lines_from_items, readings_from_writes
 from meterflow.session import configure_session, tables_root
 from meterflow.sinks import manifest
-from meterflow.sinks.store import PARTITION, InvoiceLinesStore, ReadingsStore
+from meterflow.sinks.store import (
+    INVOICE_REJECTS_SCHEMA,
+    PARTITION,
+    READING_REJECTS_SCHEMA,
+    InvoiceLinesStore,
+    QuarantineStore,
+    ReadingsStore,
+)
 from meterflow.sources import landed
 
 # Reporting clock of the packaged jobs: pricing date and "now".  Callers of
@@ -45,10 +52,9 @@ def instant_literal(value: dt.datetime) -> F.Column:
 class Landing:
     """Pipelines over the landed tables of ``data_dir``.
 
-    ``readings()`` and ``invoice_lines()`` serve the stored tables of the
-    last batch load when its manifest matches the landed files as they are
-    now (see ``load_readings``/``load_invoice_lines``); otherwise they are
-    computed from the landed bodies.  Both give the same rows.
+    ``readings()`` and ``invoice_lines()`` serve the stored tables, as the
+    last batch load left them (see ``load_readings``/``load_invoice_lines``);
+    only before the first load are they computed from the landed bodies.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, use_stored: bool = True):
@@ -70,26 +76,22 @@ class Landing:
     def manifest_path(self, table: str) -> str:
         return f"{self.root}/manifests/{table}"
 
-    def source_signature(self, landed_table: str) -> str | None:
-        return manifest.files_signature(
-            self.spark, landed.table_path(self.data_dir, landed_table)
-        )
+    def loaded_files(self, table: str, landed_table: str) -> manifest.LoadedFiles:
+        return manifest.LoadedFiles(self.table(landed_table), self.manifest_path(table))
 
     @cached_property
-    def stored_readings_current(self) -> bool:
-        return self.use_stored and manifest.is_current(
-            self.spark,
-            self.manifest_path("readings"),
-            landed.table_path(self.data_dir, "reading_responses"),
-        )
+    def readings_are_stored(self) -> bool:
+        return self.use_stored and manifest.has_loaded(self.spark, self.manifest_path("readings"))
 
     @cached_property
-    def stored_invoice_lines_current(self) -> bool:
-        return self.use_stored and manifest.is_current(
-            self.spark,
-            self.manifest_path("invoice_lines"),
-            landed.table_path(self.data_dir, "invoice_responses"),
-        )
+    def invoice_lines_are_stored(self) -> bool:
+        return self.use_stored and manifest.has_loaded(self.spark, self.manifest_path("invoice_lines"))
+
+    def reading_rejects_store(self) -> QuarantineStore:
+        return QuarantineStore(self.spark, f"{self.root}/reading_rejects", READING_REJECTS_SCHEMA)
+
+    def invoice_rejects_store(self) -> QuarantineStore:
+        return QuarantineStore(self.spark, f"{self.root}/invoice_rejects", INVOICE_REJECTS_SCHEMA)
 
     # ------------------------------------------------------------ tables
     def table(self, name: str) -> DataFrame:
@@ -121,7 +123,7 @@ class Landing:
 
     def readings(self, responses: DataFrame | None = None) -> DataFrame:
         """The readings table: one row per key, last write wins."""
-        if responses is None and self.stored_readings_current:
+        if responses is None and self.readings_are_stored:
             return self.readings_store().read()
         return readings_from_writes(self.reading_writes(responses))
 
@@ -130,7 +132,7 @@ class Landing:
 
         On the stored table the bounds also prune its day partitions.
         """
-        if self.stored_readings_current:
+        if self.readings_are_stored:
             df = self.readings_store().read_with_order()
             day = F.col(PARTITION)
             if start is not None:
@@ -142,11 +144,15 @@ class Landing:
             df = self.readings()
         return series.hour_range(df, start, end)
 
+    def _landed_where(self, table: str, condition: F.Column) -> DataFrame:
+        """Landed rows, filtered by the scan and spread only then."""
+        return landed.spread(self.table(table).where(condition), self.spark)
+
     def landed_before(self, cutoff: dt.datetime) -> DataFrame:
-        return self.reading_responses.where(F.col("landed_at") < instant_literal(cutoff))
+        return self._landed_where("reading_responses", F.col("landed_at") < instant_literal(cutoff))
 
     def landed_from(self, cutoff: dt.datetime) -> DataFrame:
-        return self.reading_responses.where(F.col("landed_at") >= instant_literal(cutoff))
+        return self._landed_where("reading_responses", F.col("landed_at") >= instant_literal(cutoff))
 
     # ---------------------------------------------------------- invoices
     def invoice_verdicts(self, responses: DataFrame | None = None) -> DataFrame:
@@ -163,12 +169,12 @@ class Landing:
 
     def invoice_lines(self, responses: DataFrame | None = None) -> DataFrame:
         """The invoice-lines table: one row per key, first write wins."""
-        if responses is None and self.stored_invoice_lines_current:
+        if responses is None and self.invoice_lines_are_stored:
             return self.invoice_lines_store().read()
         return invoice_lines_from_items(self.invoice_items(responses))
 
     def invoices_landed_before(self, cutoff: dt.datetime) -> DataFrame:
-        return self.invoice_responses.where(F.col("landed_at") < instant_literal(cutoff))
+        return self._landed_where("invoice_responses", F.col("landed_at") < instant_literal(cutoff))
 
     def invoices_landed_from(self, cutoff: dt.datetime) -> DataFrame:
-        return self.invoice_responses.where(F.col("landed_at") >= instant_literal(cutoff))
+        return self._landed_where("invoice_responses", F.col("landed_at") >= instant_literal(cutoff))

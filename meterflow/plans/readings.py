@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow import schemas
@@ -25,20 +25,22 @@ from meterflow.plans.landing import (
     ts_literal,
 )
 from meterflow.session import tables_root
-from meterflow.sinks import manifest
-from meterflow.sinks.store import (
-    READING_REJECTS_SCHEMA,
-    QuarantineStore,
-    ReadingsStore,
-)
+from meterflow.sinks.store import ReadingsStore
 
 
 # ------------------------------------------------------------ payload views
 
 
-def scan_reading_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per node entry of every 200 response whose body parses."""
-    parsed = Landing(spark, data_dir).reading_verdicts()
+def scan_reading_payloads(
+    spark: SparkSession, data_dir: str, bodies: Observation | None = None
+) -> DataFrame:
+    """One row per node entry of every 200 response whose body parses.
+
+    Bodies that don't parse are counted on the way: once the result has been
+    computed, ``bodies.get["malformed"]`` has their number, copies included.
+    """
+    parsed = landed.parse_reading_bodies(Landing(spark, data_dir).reading_responses)
+    parsed = payloads.count_malformed(parsed, "nodes", bodies)
     entries = payloads.reading_node_entries(parsed)
     points = F.aggregate(
         F.coalesce(F.col("node.Result"), F.array()),
@@ -94,8 +96,12 @@ def clean_reading_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected reading responses with the first reason that applies."""
-    return payloads.reading_rejects(Landing(spark, data_dir).reading_verdicts())
+    """Put rejected reading responses into the quarantine table, with the first
+    reason that applies, and return that table."""
+    land = Landing(spark, data_dir)
+    quarantine = land.reading_rejects_store()
+    quarantine.append(payloads.reading_rejects(land.reading_verdicts()))
+    return quarantine.read()
 
 
 # ------------------------------------------------------------------ loads
@@ -112,23 +118,21 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch load: quarantine rejected responses, upsert every accepted point
-    into the stored readings table, record the load's manifest, and return
-    the stored table.
+    into the stored readings table, and return that table.
 
-    Replaying the same landing changes nothing: when the manifest already
-    matches the landed files the load is skipped, and a forced replay merges
-    identical writes.
+    Only files that landed since the last load are read, so replaying the same
+    landing changes nothing.  What was loaded stays: a file that is replaced is
+    merged like a new one, and withdrawing a file withdraws no reading.
     """
     land = Landing(spark, data_dir)
     store = land.readings_store()
-    if not land.stored_readings_current:
-        signature = land.source_signature("reading_responses")
-        verdicts = land.reading_verdicts()
-        QuarantineStore(spark, f"{land.root}/reading_rejects", READING_REJECTS_SCHEMA).append(
-            payloads.reading_rejects(verdicts)
-        )
+    files = land.loaded_files("readings", "reading_responses")
+    responses = files.unread()
+    if responses is not None:
+        verdicts = land.reading_verdicts(landed.spread(responses, spark))
+        land.reading_rejects_store().append(payloads.reading_rejects(verdicts))
         store.upsert(payloads.reading_writes(payloads.keep_accepted(verdicts, "nodes")))
-        manifest.write_manifest(spark, land.manifest_path("readings"), signature)
+        files.note()
     return store.read()
 
 

@@ -1,59 +1,51 @@
-"""Load manifests: which landed files a stored table was loaded from.
+"""Which landed files a stored table has taken in.
 
-A batch load records a signature of the landed files it read (path, length
-and modification time of every file) together with a fingerprint of this
-package's code.  Readers use the stored table only while both still match,
-so a report never serves a table that is older than the landing zone or was
-written by different code; otherwise they compute from the landed bodies.
+A load reads only the files that its table lacks, and notes them once they are
+merged.  Reports then read the stored table without looking at the landing zone.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
-
-from meterflow.session import TABLE_FORMAT
-
-
-def files_signature(spark: SparkSession, path: str) -> str | None:
-    """Digest of the files under ``path`` (a file or a folder), or None when
-    the file system cannot be listed from this session."""
-    jvm = getattr(spark, "_jvm", None)
-    if jvm is None:
-        return None
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    entries = []
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        st = files.next()
-        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    digest = hashlib.sha256("\n".join(sorted(entries)).encode())
-    digest.update(str(TABLE_FORMAT).encode())
-    return digest.hexdigest()
-
-
-def read_manifest(spark: SparkSession, path: str) -> str | None:
-    try:
-        rows = spark.read.schema("signature STRING").parquet(path).collect()
-    except AnalysisException:
-        return None
-    return rows[0]["signature"] if rows else None
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+FILES_SCHEMA = "file_path STRING, file_size BIGINT, file_modification_time TIMESTAMP"
+_FILE = ["file_path", "file_size", "file_modification_time"]
 
-def write_manifest(spark: SparkSession, path: str, signature: str | None) -> None:
-    if signature is None:
-        return
-    df = spark.createDataFrame([(signature,)], "signature STRING")
-    df.coalesce(1).write.mode("overwrite").parquet(path)
 
-
-def is_current(spark: SparkSession, manifest: str, source: str) -> bool:
-    """True when the table behind ``manifest`` was loaded from ``source``
-    as it is now, by this code."""
-    recorded = read_manifest(spark, manifest)
-    return recorded is not None and recorded == files_signature(spark, source)
+def has_loaded(spark: SparkSession, path: str) -> bool:
+    """Whether a load that keeps its notes at ``path`` has ended."""
+    try:
+        spark.read.schema(FILES_SCHEMA).parquet(path).limit(0).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
+class LoadedFiles:
+    """The files of a landed table, of which ``path`` notes those taken in.
+
+    A file that was replaced counts as a new one.  If a load stops before its
+    files are noted, the next one merges them again, which changes nothing.
+    """
+
+    def __init__(self, landed: DataFrame, path: str):
+        self.landed = landed
+        self.path = path
+        self.first = not has_loaded(landed.sparkSession, path)
+        self.new = landed.select(*[f"_metadata.{x}" for x in _FILE]).distinct()
+        if not self.first:
+            known = landed.sparkSession.read.schema(FILES_SCHEMA).parquet(path)
+            self.new = self.new.join(known, _FILE, "left_anti")
+
+    def unread(self) -> DataFrame | None:
+        """Rows of the new files, or None if there are none; all rows at the first load."""
+        if self.first:
+            return self.landed
+        names = [row["file_path"] for row in self.new.select("file_path").toLocalIterator()]
+        return self.landed.where(F.col("_metadata.file_path").isin(names)) if names else None
+
+    def note(self) -> None:
+        """Note the new files as taken in."""
+        self.new.write.mode("append").parquet(self.path)

@@ -85,13 +85,44 @@ def null_safe_key_join(left: DataFrame, right: DataFrame, key: Sequence[str], ho
 PUBLISH_SCHEMA = "merged STRING, done BOOLEAN"
 
 
-class ReadingsStore:
-    """The readings table at ``path`` (Parquet, partitioned by UTC date)."""
+class _PublishedTable:
+    """A table whose staged rewrites are put in place so that a stop loses nothing.
+
+    What replaces stored files is noted before they go.  A publish that was
+    stopped midway is repeated, from its staged copy, by the next write.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
+    def _publish(self, staged: str) -> None:
+        """Put staged files in the place of stored ones."""
+        raise NotImplementedError
+
+    def _publish_noted(self, staged: str) -> None:
+        self._note_publish(staged, done=False)
+        self._publish(staged)
+        self._note_publish(staged, done=True)
+
+    def _note_publish(self, staged: str, done: bool) -> None:
+        row = self.spark.createDataFrame([(staged, done)], PUBLISH_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(f"{self.path}-publishes")
+
+    def _finish_interrupted(self) -> None:
+        """Repeat any publish that began and didn't end."""
+        log = f"{self.path}-publishes"
+        if not _exists(self.spark, log, PUBLISH_SCHEMA):
+            return
+        begun = self.spark.read.schema(PUBLISH_SCHEMA).parquet(log).groupBy("merged").agg(F.max("done").alias("done"))
+        for row in begun.where("not done").collect():
+            self._publish(row["merged"])
+            self._note_publish(row["merged"], done=True)
+
+
+class ReadingsStore(_PublishedTable):
+    """The readings table at ``path`` (Parquet, partitioned by UTC date)."""
+
     def exists(self) -> bool:
         return _exists(self.spark, self.path, READING_STORE_SCHEMA)
 
@@ -133,9 +164,7 @@ class ReadingsStore:
             )
             self._layout(merged).write.partitionBy(PARTITION).parquet(merged_path)
             publishing = True
-            self._note_publish(merged_path, done=False)
-            self._publish(merged_path)
-            self._note_publish(merged_path, done=True)
+            self._publish_noted(merged_path)
             publishing = False
             return touched
         finally:
@@ -155,20 +184,6 @@ class ReadingsStore:
             .parquet(self.path)
         )
 
-    def _note_publish(self, merged_path: str, done: bool) -> None:
-        row = self.spark.createDataFrame([(merged_path, done)], PUBLISH_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(f"{self.path}-publishes")
-
-    def _finish_interrupted(self) -> None:
-        """Repeat any publish that began and didn't end; it holds whole days."""
-        log = f"{self.path}-publishes"
-        if not _exists(self.spark, log, PUBLISH_SCHEMA):
-            return
-        begun = self.spark.read.schema(PUBLISH_SCHEMA).parquet(log).groupBy("merged").agg(F.max("done").alias("done"))
-        for row in begun.where("not done").collect():
-            self._publish(row["merged"])
-            self._note_publish(row["merged"], done=True)
-
     def first_marks(self, by: Sequence[str]) -> DataFrame:
         """High-water marks as they were when first asked for."""
         path = f"{self.path}-first-marks"
@@ -197,13 +212,9 @@ class ReadingsStore:
         return self.read().groupBy(*by).agg(F.max("ts").alias("mark"))
 
 
-class InvoiceLinesStore:
+class InvoiceLinesStore(_PublishedTable):
     """The invoice-lines table at ``path`` (Parquet, append-only)."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
     def exists(self) -> bool:
         return _exists(self.spark, self.path, INVOICE_STORE_SCHEMA)
 
@@ -222,6 +233,7 @@ class InvoiceLinesStore:
         write per key, which is what in-order arrival would have stored.
         """
         spark = self.spark
+        self._finish_interrupted()
         staging = scratch_path(spark, "staging-invoice-lines")
         try:
             invoice_lines_from_items(items, keep_order=True).write.parquet(staging)
@@ -234,9 +246,7 @@ class InvoiceLinesStore:
                 merged = invoice_lines_from_items(stored.unionByName(lines), keep_order=True)
                 rewrite = f"{staging}-merged"
                 merged.write.parquet(rewrite)
-                spark.read.schema(INVOICE_STORE_SCHEMA).parquet(rewrite).write.mode(
-                    "overwrite"
-                ).parquet(self.path)
+                self._publish_noted(rewrite)
                 remove_own_folder(spark, rewrite)
                 return
             new = null_safe_key_join(lines, stored, schemas.INVOICE_LINE_KEY, "left_anti")
@@ -244,6 +254,10 @@ class InvoiceLinesStore:
         finally:
             remove_own_folder(spark, staging)
 
+    def _publish(self, staged: str) -> None:
+        """Put a rewritten table in the place of the stored one."""
+        self.spark.read.schema(INVOICE_STORE_SCHEMA).parquet(staged).write.mode("overwrite").parquet(self.path)
+
     @staticmethod
     def _earlier_than_stored(lines: DataFrame, stored: DataFrame) -> bool:
         order = [F.col(c) for c in INVOICE_ORDER]

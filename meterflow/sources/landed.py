@@ -42,11 +42,7 @@ def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
     has enough splits and is left as it is, so big inputs pay no shuffle.
     """
     target = spark.sparkContext.defaultParallelism
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if splits >= target:
+    if df.rdd.getNumPartitions() >= target:
         return df
     # A seeded random key rather than round-robin: round-robin sorts every
     # row (bodies included) first to make retries reproducible, while the
