@@ -19,10 +19,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm.staging import read_table
+from meterflow.llm.staging import keep, read_table
 
 #: Labelled documents that are learned from, at most.
 TOXIC_SAMPLE = 1500
@@ -123,11 +123,14 @@ def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
     labelled 0 are used, those with the smallest hash of their id; rows with a
     null text or label are not.
     """
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    most = F.when(F.col("toxic") == 1, TOXIC_SAMPLE).otherwise(ORDINARY_SAMPLE)
     known = labelled.where("text is not null and toxic in (0, 1)")
-    chosen = known.select("doc_id", "toxic").withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
-    chosen = F.broadcast(chosen.select("doc_id"))
+    labels = keep(known.select("doc_id", "toxic"), "labels")
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    toxic, ordinary = (
+        labels.where(F.col("toxic") == mark).select("doc_id").orderBy(*order).limit(most)
+        for mark, most in ((1, TOXIC_SAMPLE), (0, ORDINARY_SAMPLE))
+    )
+    chosen = F.broadcast(toxic.unionByName(ordinary))
     sample = sorted(known.select("doc_id", "toxic", "text").join(chosen, "doc_id", "left_semi").toLocalIterator())
     texts = {mark: [plain_words(x["text"]) for x in sample if x["toxic"] == mark] for mark in (0, 1)}
 
@@ -146,10 +149,10 @@ def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
 
     savings = WindowSavings(ordinary, toxic)
     features = np.array([savings.features(x["text"]) for x in sample] or [[0.0] * (len(SAVINGS) + 2)])
-    labels = np.array([x["toxic"] for x in sample] or [0], float)
-    weights = _fit_thresholds(features, labels)
+    marked = np.array([x["toxic"] for x in sample] or [0], float)
+    weights = _fit_thresholds(features, marked)
     # The sample holds toxic documents more often than the labelled rows do.
-    share = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().toLocalIterator()}
+    share = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().toLocalIterator()}
     if share.get(0) and share.get(1):
         weights[0] += np.log(share[1] / share[0]) - np.log(len(texts[1]) / len(texts[0]))
     return ToxicityModel(ordinary, toxic, weights)
