@@ -127,6 +127,10 @@ class Landing:
             return self.readings_store().read()
         return readings_from_writes(self.reading_writes(responses))
 
+    def ordered_readings(self) -> DataFrame:
+        """Readings with their arrival order, for merges over a coarser key."""
+        return self.readings_store().read_with_order() if self.readings_are_stored else self.reading_writes()
+
     def readings_between(self, start: F.Column | None, end: F.Column | None) -> DataFrame:
         """Readings with floor_hour(start) <= ts < floor_hour(end).
 

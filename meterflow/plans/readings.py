@@ -22,10 +22,12 @@ from meterflow.plans.landing import (
     BATCH_CUTOFF,
     REPORT_NOW,
     Landing,
+    instant_literal,
     ts_literal,
 )
 from meterflow.session import tables_root
 from meterflow.sinks.store import ReadingsStore
+from meterflow.sources.fetch import replay_reading_ranges
 
 
 # ------------------------------------------------------------ payload views
@@ -199,6 +201,16 @@ def resume_ranges(spark: SparkSession, data_dir: str, now: dt.datetime = REPORT_
     )
 
 
+def fetch_reading_ranges(spark: SparkSession, data_dir: str, now: dt.datetime = REPORT_NOW) -> DataFrame:
+    """Responses to the next fetch of every account and utility, answered from
+    the recorded exchanges with the API."""
+    land = Landing(spark, data_dir)
+    requests = resume_ranges(spark, data_dir, now).join(
+        land.table("meter_accounts").select("account_id", "domain"), "account_id"
+    )
+    return replay_reading_ranges(requests, land.table("recorded_exchanges"), instant_literal(now))
+
+
 def select_series(
     spark: SparkSession, data_dir: str, node_id: int = 8, selector: str = "ELEC[con]"
 ) -> DataFrame:

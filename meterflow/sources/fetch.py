@@ -21,7 +21,8 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from meterflow import schemas
 
@@ -85,3 +86,43 @@ def fetch_reading_ranges(
         n, "account_id", "utl"
     )
     return spread.mapInPandas(run, schemas.READING_RESPONSES)
+
+
+def replay_reading_ranges(requests: DataFrame, exchanges: DataFrame, asked_at: Column) -> DataFrame:
+    """Answer requests from recorded exchanges, without network access.
+
+    ``requests`` is as for ``fetch_reading_ranges``, with the account's
+    ``domain``.  A request is an hourly one without an upper bound; of several
+    recorded answers the latest counts.  One that was never recorded lands as a
+    transport error at ``asked_at``.
+    """
+    asked = ["domain", "node_id", "selector", "range_from"]
+    latest = (
+        exchanges.where("interval = 'H' and range_to is null")
+        .groupBy(*asked)
+        .agg(F.max_by("exchange_id", F.struct("recorded_at", "exchange_id")).alias("exchange_id"))
+        .withColumnsRenamed({"domain": "_domain", "node_id": "_node_id", "selector": "_selector", "range_from": "_from"})
+    )
+    hour = F.unix_seconds(F.date_trunc("hour", F.col("from_ts").cast("timestamp")))
+    matched = requests.withColumn("range_from", hour).join(
+        latest,
+        (F.col("domain") == F.col("_domain"))
+        & (F.col("node_id") == F.col("_node_id"))
+        & (F.col("selector") == F.col("_selector"))
+        & F.col("range_from").eqNullSafe(F.col("_from")),
+        "left",
+    )
+    answers = exchanges.select("exchange_id", "recorded_at", "http_status", "body")
+    answered = F.coalesce("recorded_at", asked_at)
+    call = F.xxhash64("account_id", "selector", "range_from", answered)
+    return matched.join(answers, "exchange_id", "left").select(
+        F.shiftrightunsigned(call, 1).alias("response_id"),
+        "account_id",
+        F.col("node_id").alias("request_node_id"),
+        "selector",
+        "range_from",
+        answered.alias("fetched_at"),
+        answered.alias("landed_at"),
+        F.coalesce("http_status", F.lit(TRANSPORT_ERROR)).alias("http_status"),
+        "body",
+    )
