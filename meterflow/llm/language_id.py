@@ -66,9 +66,14 @@ def learn_profiles(labelled: DataFrame) -> dict[str, np.ndarray]:
     with the smallest hash of their id.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    known = labelled.where("lang is not null and text is not null").select("doc_id", "lang")
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("documents"))
+    # Hashes are spread evenly: about twice the sample lies below this share of
+    # them, so one task can rank it however many documents a language has.
+    share = F.xxhash64("doc_id") / 2.0**64 + 0.5
     chosen = (
-        labelled.where("lang is not null and text is not null")
-        .select("doc_id", "lang")
+        known.join(F.broadcast(sizes), "lang")
+        .where(share * F.col("documents") <= 2 * SAMPLE_PER_LANGUAGE)
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= SAMPLE_PER_LANGUAGE)
     )
