@@ -2,41 +2,50 @@
 
 The model predicts each word from the two before it.  Every word has a vector;
 the context's prediction is a sum of its words' vectors, each put through the
-matrix of its position, and words score by the inner product with it.  The
-most frequent words are modelled one by one.  All others share classes by
-their endings, which the network predicts too; within its class a word has its
-smoothed share of the corpus.
+matrix of its position, and words score by the inner product with it.  Words
+with a large enough share of the corpus are modelled one by one.  All others
+share classes by their endings, which the network predicts too; within its
+class a word has its smoothed share of the corpus.
 
 Training is noise-contrastive: tell the word that came next from words drawn
-at random.  As scores are linear in the context, two matrix products give the
-score of any word after any other, and batches of further products give the
-normalising sum of every context, so scoring a token is a few lookups.
+at random.  Every task goes through its own share of the texts from common
+weights, whose average over all tasks starts the next round.  As scores are
+linear in the context, two matrix products give the score of any word after
+any other, and a third one of their exponentials gives the normalising sum of
+every context, so scoring a token is a few lookups.
 """
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm.staging import keep, read_table
 from meterflow.llm.words import SPACED_WORDS, blocks, find_words, text_bytes
 
-#: Words with a vector of their own.
-VOCABULARY = 700
+#: Share of the learning texts' tokens, and number of times, from which a word
+#: has a vector of its own.  The share bounds the vocabulary of any corpus.
+VECTOR_SHARE = 5e-5
+VECTOR_TIMES = 5
 ENDINGS = 96
 #: Words whose corpus counts every task holds; those of all others are joined.
 FREQUENT = 1 << 16
-#: Documents that the network is trained on, at most.
-TRAINING_SAMPLE = 1000
+#: Tokens that one task trains on in a round, about.
+TASK_TOKENS = 1 << 21
+#: Tokens that are shuffled together.
+CHUNK_TOKENS = 1 << 18
 
 SIZE = 32
 NOISE = 128
 BATCH = 4096
+#: Rows of a batch whose noise scores fit a processor's cache.
+CACHED = 128
 EPOCHS = 3
 RATE = 0.1
 
@@ -111,6 +120,7 @@ class Vocabulary(NamedTuple):
     tokens: int
     words: int
     ending_mass: np.ndarray  # log10 of the smoothed size of each ending's class
+    times: np.ndarray  # occurrences of each of the network's symbols
 
     def symbols(self, tokens: Tokens) -> np.ndarray:
         """The network's symbol of each token: a word, an ending's class or the end."""
@@ -124,79 +134,100 @@ def learn_vocabulary(counts: DataFrame) -> Vocabulary:
     key, ending, learned = (top[x].to_numpy() for x in ("key", "ending", "learned"))
     key = key.view(np.uint64)
     order = np.argsort(key)
-    # Key 0 belongs to no word; it keeps the vocabulary from being empty.
-    own = np.flatnonzero((key != _END_KEY) & (learned > 0))[:VOCABULARY]
     tokens = words = 0
     mass, kinds = np.zeros(ENDINGS + 1), np.zeros(ENDINGS + 1)
     known = counts.where("learned > 0").groupBy("ending").agg(F.sum("learned").alias("n"), F.count("*").alias("v"))
     for row in known.toLocalIterator():
         tokens, words = tokens + row["n"], words + row["v"]
         mass[row["ending"]], kinds[row["ending"]] = row["n"], row["v"]
+    own = order[(key[order] != _END_KEY) & (learned[order] >= max(VECTOR_TIMES, VECTOR_SHARE * tokens))]
     np.subtract.at(mass, ending[own], learned[own])
     np.subtract.at(kinds, ending[own], 1)
+    # Key 0 belongs to no word; it keeps the vocabulary from being empty.
     return Vocabulary(
-        np.unique(np.append(key[own], np.uint64(0))),
+        np.append(np.uint64(0), key[own]),
         key[order],
         learned[order],
         tokens,
         words,
         np.log10(mass + _SMOOTH * (kinds + 1)),
+        np.concatenate([[0], learned[own], mass]),
     )
 
 
 class LogBilinear:
     """A log-bilinear model over symbols 0 to n - 1, of which the last ends a text."""
 
-    def __init__(self, symbols: np.ndarray, n: int):
-        """Train on the symbols of texts on end."""
-        random = np.random.default_rng(0)
-        share = np.bincount(symbols, minlength=n) + 0.5
-        share = share / share.sum()
-        self.words = random.normal(0, 0.1, (n, SIZE)).astype(np.float32)
+    def __init__(self, times: np.ndarray):
+        """An untrained model; ``times`` says how often each symbol occurs."""
+        share = times + 0.5
+        self.share = share / share.sum()
+        self.words = np.random.default_rng(0).normal(0, 0.1, (len(share), SIZE)).astype(np.float32)
         self.places = np.stack([np.eye(SIZE, dtype=np.float32)] * 2) / 2
-        self.bias = np.log(share).astype(np.float32)
+        self.bias = np.log(self.share).astype(np.float32)
+        self.seen = [np.full_like(x, 1e-2) for x in (self.words, self.places, self.bias)]
+
+    def learn(self, symbols: np.ndarray, random: np.random.Generator) -> None:
+        """Go once through the symbols of texts on end."""
+        n = len(self.share)
         contexts = contexts_of(symbols, n - 1)
-        weights = [self.words, self.places, self.bias]
-        seen = [np.full_like(x, 1e-2) for x in weights]
-        chances = np.log(share * NOISE).astype(np.float32)
-        for _ in range(EPOCHS):
-            shuffled = random.permutation(len(symbols))
-            for low in range(0, len(symbols), BATCH):
-                chosen = shuffled[low : low + BATCH]
-                noise = random.choice(n, NOISE, p=share)
-                slopes = self._slopes(symbols[chosen], [x[chosen] for x in contexts], noise, chances)
-                for weight, slope, past in zip(weights, slopes, seen, strict=True):
-                    past += slope**2
-                    weight += RATE * slope / np.sqrt(past)
-        self._tabulate()
+        chances = np.log(self.share * NOISE).astype(np.float32)
+        shuffled = random.permutation(len(symbols))
+        for low in range(0, len(symbols), BATCH):
+            chosen = shuffled[low : low + BATCH]
+            noise = random.choice(n, NOISE, p=self.share)
+            slopes = self._slopes(symbols[chosen], [x[chosen] for x in contexts], noise, chances)
+            for weight, slope, past in zip((self.words, self.places, self.bias), slopes, self.seen, strict=True):
+                past += slope**2
+                weight += RATE * slope / np.sqrt(past)
+
+    def state(self) -> np.ndarray:
+        """All that training changes, as one array."""
+        return np.concatenate([x.ravel() for x in (self.words, self.places, self.bias, *self.seen)])
+
+    def restore(self, state: np.ndarray) -> None:
+        """Take over the ``state`` of a model with as many symbols."""
+        for part in (self.words, self.places, self.bias, *self.seen):
+            part[...] = state[: part.size].reshape(part.shape)
+            state = state[part.size :]
 
     def _slopes(self, word, context, noise, chances) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Gradient of the chance to tell a batch's words from noise words."""
         before = [self.words[x] for x in context]
-        guess = sum(x @ place for x, place in zip(before, self.places, strict=True))
-        real = (guess * self.words[word]).sum(axis=1) + self.bias[word] - chances[word]
-        drawn = guess @ self.words[noise].T + self.bias[noise] - chances[noise]
+        guess = before[0] @ self.places[0] + before[1] @ self.places[1]
+        target, others = self.words[word], self.words[noise]
+        real = np.einsum("ij,ij->i", guess, target) + self.bias[word] - chances[word]
         real = 1 / (1 + np.exp(np.clip(real, -30, 30)))
-        drawn = -1 / (1 + np.exp(np.clip(-drawn, -30, 30)))
-        to_guess = real[:, None] * self.words[word] + drawn @ self.words[noise]
+        to_guess = real[:, None] * target
+        to_noise, to_bias = np.zeros_like(others), np.zeros(len(noise), np.float32)
+        back, offset = np.ascontiguousarray(-others.T), chances[noise] - self.bias[noise]
+        for low in range(0, len(word), CACHED):
+            part = guess[low : low + CACHED]
+            drawn = part @ back
+            drawn += offset
+            np.minimum(drawn, 30, out=drawn)
+            np.exp(drawn, out=drawn)
+            drawn += 1
+            np.divide(-1, drawn, out=drawn)
+            to_guess[low : low + CACHED] += drawn @ others
+            to_noise += drawn.T @ part
+            to_bias += drawn.sum(axis=0)
         words, bias = np.zeros_like(self.words), np.zeros_like(self.bias)
         _add_rows(words, word, real[:, None] * guess)
-        _add_rows(words, noise, drawn.T @ guess)
+        _add_rows(words, noise, to_noise)
         for x, place in zip(context, self.places, strict=True):
             _add_rows(words, x, to_guess @ place.T)
         np.add.at(bias, word, real)
-        np.add.at(bias, noise, drawn.sum(axis=0))
+        np.add.at(bias, noise, to_bias)
         return words / len(word), np.stack([x.T @ to_guess for x in before]) / len(word), bias / len(word)
 
-    def _tabulate(self) -> None:
+    def tabulate(self) -> None:
         """Scores of each word after each other, and every context's normaliser."""
         one, two = (((self.words @ place) @ self.words.T).astype(np.float32) for place in self.places)
-        self.after = one + self.bias.astype(np.float32), two
-        self.total = np.empty((len(one), len(one)), np.float32)
-        for last, scores in enumerate(self.after[0]):
-            batch = two + scores
-            most = batch.max(axis=1)
-            self.total[last] = most + np.log(np.exp(batch - most[:, None]).sum(axis=1))
+        self.after = one + self.bias, two
+        most = [x.max(axis=1, keepdims=True) for x in self.after]
+        last, other = (np.exp(x - y) for x, y in zip(self.after, most, strict=True))
+        self.total = np.log(np.maximum(last @ other.T, np.finfo(np.float32).tiny)) + most[0] + most[1].T
 
     def log10_chances(self, symbols: np.ndarray) -> np.ndarray:
         """Normalised log10 probability of each symbol of texts on end."""
@@ -220,20 +251,64 @@ def contexts_of(symbols: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_network(docs: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
-    """Fit the model to at most ``TRAINING_SAMPLE`` texts of ``docs`` that learn."""
-    chosen = docs.where("learns").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_SAMPLE)
+    """Fit the model to all texts of ``docs`` that learn, in ``EPOCHS`` rounds.
+
+    Texts are dealt by their ids, so that every task has a fair mixture.
+    """
+    context = docs.sparkSession.sparkContext
+    known = context.broadcast(vocabulary)
 
     def translate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in blocks(batch["text"]):
-                symbols = vocabulary.symbols(find_tokens(batch["text"].slice(low, high - low)))
-                first = pa.array([int(batch["doc_id"][low].as_py())])
-                yield pa.record_batch([first, pa.array([symbols.astype(np.int16).tobytes()])], ["doc_id", "symbols"])
-
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-    parts = sorted(map(tuple, sample.mapInArrow(translate, "doc_id long, symbols binary").toLocalIterator()))
-    symbols = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x, np.int16) for _, x in parts)])
-    return LogBilinear(symbols.astype(np.int64), len(vocabulary.own) + ENDINGS + 1)
+                tokens = find_tokens(batch["text"].slice(low, high - low))
+                symbols = known.value.symbols(tokens).astype(np.uint16)
+                texts = [symbols[x:y].tobytes() for x, y in zip(tokens.first[:-1], tokens.first[1:], strict=True)]
+                yield pa.record_batch([batch["doc_id"].slice(low, high - low), pa.array(texts)], ["doc_id", "symbols"])
+
+    tasks = vocabulary.tokens // TASK_TOKENS + 1
+    texts = docs.where("learns").select("doc_id", "text").mapInArrow(translate, "doc_id long, symbols binary")
+    texts = keep(texts.repartition(tasks, "doc_id").sortWithinPartitions(F.xxhash64("doc_id"), "doc_id"), "symbols")
+    model = LogBilinear(vocabulary.times)
+    for epoch in range(EPOCHS):
+        common = context.broadcast(model)
+
+        def learn(batches: Iterator[pa.RecordBatch], common=common, epoch=epoch) -> Iterator[pa.RecordBatch]:
+            own, random, tokens = copy.deepcopy(common.value), np.random.default_rng(epoch), 0
+            for symbols in _chunks(batches):
+                own.learn(symbols, random)
+                tokens += len(symbols)
+            if tokens:
+                yield pa.record_batch([pa.array([tokens]), pa.array([own.state().tobytes()])], ["tokens", "state"])
+
+        learned = texts.select("symbols").coalesce(tasks).mapInArrow(learn, "tokens long, state binary")
+        tokens, state = learned.rdd.treeAggregate((0, 0.0), _add_state, _add_sums)
+        if tokens:
+            model.restore(state / tokens)
+    model.tabulate()
+    return model
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Symbols of many texts on end."""
+    texts, size = [], 0
+    for batch in batches:
+        for text in batch["symbols"]:
+            texts.append(np.frombuffer(text.as_buffer(), np.uint16))
+            size += len(texts[-1])
+            if size >= CHUNK_TOKENS:
+                yield np.concatenate(texts).astype(np.int64)
+                texts, size = [], 0
+    if texts:
+        yield np.concatenate(texts).astype(np.int64)
+
+
+def _add_state(total: tuple, row: Row) -> tuple:
+    return total[0] + row["tokens"], total[1] + row["tokens"] * np.frombuffer(row["state"], np.float32).astype(float)
+
+
+def _add_sums(one: tuple, other: tuple) -> tuple:
+    return one[0] + other[0], one[1] + other[1]
 
 
 _SCORED = "doc_id long, n_tokens long, n_known long, base double, model double, key long, times long"

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from meterflow.llm import language_id, language_model, licenses, toxicity, url_filter
@@ -57,13 +58,31 @@ def test_counts_and_base_scores_are_exact(spark, odd_docs, no_docs, monkeypatch)
 
 def test_network_gives_probabilities_and_learns_order():
     symbols = np.tile([0, 1, 2, 3, 9], 4000)
-    model = language_model.LogBilinear(symbols, 10)
+    model = language_model.LogBilinear(np.bincount(symbols, minlength=10))
+    for epoch in range(language_model.EPOCHS):
+        model.learn(symbols, np.random.default_rng(epoch))
+    model.tabulate()
     for context in ([9, 0], [1, 2]):
         chances = [10 ** model.log10_chances(np.array([*context, word]))[-1] for word in range(10)]
         assert sum(chances) == pytest.approx(1, abs=1e-5)
         assert int(np.argmax(chances)) == context[1] + 1
 
 
+def test_every_learning_text_and_common_word_is_learned(spark):
+    many = " ".join(f"w{k}" for k in range(1000))
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit(True).alias("learns"))
+    place = F.row_number().over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    docs = docs.withColumn("text", F.when(place <= 1000, "one two three four ").otherwise("red green blue black "))
+    docs = docs.withColumn("text", F.repeat("text", 20))
+    asked = [(-1, "red green blue black " * 5), (-2, "blue red black green " * 5), *((-k, many) for k in range(3, 10))]
+    asked = spark.createDataFrame(asked, "doc_id long, text string").withColumn("learns", F.col("doc_id") < -2)
+    docs = docs.unionByName(asked)
+    got = {x["doc_id"]: x["score"] for x in language_model.score_texts(docs).where("doc_id < 0").collect()}
+    assert got[-1] > got[-2] + 5
+    vocabulary = language_model.learn_vocabulary(language_model.count_words(asked))
+    assert len(vocabulary.own) == 1001
+
+
 def test_url_rules_and_parts(spark):
     urls = {
         "https://WWW.Example.com/en/a?x=1": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
