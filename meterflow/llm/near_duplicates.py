@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.links import components
@@ -37,6 +37,8 @@ COORDINATES_PER_BAND = 5
 PIVOTS = 3
 #: Keys with at most this many members have all their pairs compared.
 SMALL_KEY = 8
+#: Members that are left apart in a key, from which it is split by further keys.
+LARGE_KEY = 512
 #: Agreement of signatures below which no exact comparison is made: over four
 #: standard deviations under the similarity sought.
 SIGNATURE_SLACK = 0.16
@@ -197,8 +199,11 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     central ones, those that share most keys with many others: of a large
     group of altered copies, that is the original.  Further rounds compare
     members that are still apart with new central ones, until a round finds no
-    link.  So the pairs grow with the number of documents, not with the square
-    of a group's size.
+    link.  That joins large groups of copies with few pairs.  Texts that still
+    share a key without being joined, such as pages around a common passage,
+    are then all compared with each other; of keys with very many of them,
+    those that share a second key.  A pair of similarity 0.8 in such keys only
+    does so with probability 0.999.
     """
     texts = docs.select("doc_id", "text")
     copies = {
@@ -242,7 +247,12 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = keep(pairs, "pairs")
         links = keep(_linked(pairs, signed, texts), "links")
+        used = pivots.select("band", F.col("pivot").alias("id"))
         if links.isEmpty():
+            rest = _linked_rest(apart.join(used, ["band", "id"], "left_anti"), signed, texts)
+            if not rest.isEmpty():
+                found = rest if found is None else found.unionByName(rest)
+                roots = keep(components(found), "roots")
             break
         found = links if found is None else found.unionByName(links)
         compared = pairs if compared is None else compared.unionByName(pairs)
@@ -250,7 +260,6 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         # Bands whose members are all joined by now need no further round.
         apart = crowded.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
         split = apart.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        used = pivots.select("band", F.col("pivot").alias("id"))
         apart = keep(
             apart.join(split.where("low < high").select("band"), "band", "left_semi").join(
                 used, ["band", "id"], "left_anti"
@@ -275,7 +284,55 @@ def _linked(pairs: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
     near = pairs
     for side in "ab":
         near = near.join(sketch.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
-    near = keep(near.mapInArrow(_agreeing, "a long, b long"), "pairs")
+    return _similar_pairs(keep(near.mapInArrow(_agreeing, "a long, b long"), "pairs"), texts)
+
+
+def _linked_rest(apart: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Similar pairs among all members of each key that are still apart.
+
+    ``apart`` has ``band``, ``id`` and ``root``.  Pairs are tested by signature
+    where they arise, so that only those that agree are stored.
+    """
+    left = keep(_with_main_root(apart), "bands")
+    # Texts that share one more key of their large ones: a key for each two.
+    large = left.where(F.col("others") > LARGE_KEY).groupBy("id", "root")
+    large = large.agg(F.array_sort(F.collect_set("band")).alias("bands"))
+    twos = F.flatten(
+        F.transform("bands", lambda x: F.transform(F.filter("bands", lambda y: y > x), lambda y: F.xxhash64(x, y)))
+    )
+    finer = _with_main_root(large.select(F.explode(twos).alias("band"), "id", "root"))
+    groups = keep(finer.unionByName(left.where(F.col("others") <= LARGE_KEY)), "bands")
+    members = groups.join(signed.select(F.col("doc_id").alias("id"), "sketch"), "id")
+    # Most members may be joined already, so only the others are paired with all.
+    # All are dealt to several tasks, and the others copied to each.
+    parts = F.ceil((F.col("others") + F.col("main")) / LARGE_KEY).cast("int")
+    one = members.select(
+        "band", F.pmod(F.xxhash64("id"), parts).cast("int").alias("part"), *_renamed(("id", "root", "sketch"), "a")
+    )
+    other = members.where("root <> main_root").select(
+        "band", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), *_renamed(("id", "root", "sketch"), "b")
+    )
+    pairs = one.join(other, ["band", "part"]).where("root_a <> root_b")
+    pairs = pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"), "sketch_a", "sketch_b")
+    near = keep(pairs.mapInArrow(_agreeing, "a long, b long").distinct(), "pairs")
+    return keep(_similar_pairs(near, texts), "links")
+
+
+def _with_main_root(members: DataFrame) -> DataFrame:
+    """Members of keys with several roots: the commonest, its members and the number of others."""
+    roots = members.groupBy("band", "root").agg(F.count("*").alias("n"))
+    most = F.max(F.struct("n", "root"))
+    roots = roots.groupBy("band").agg(most.alias("most"), F.sum("n").alias("size")).where("size > most.n")
+    roots = roots.select("band", "most.root", "most.n", "size").toDF("band", "main_root", "main", "size")
+    return members.select("band", "id", "root").join(roots.withColumn("others", F.expr("size - main")).drop("size"), "band")
+
+
+def _renamed(names: tuple[str, ...], side: str) -> list[Column]:
+    return [F.col(x).alias(f"{x}_{side}") for x in names]
+
+
+def _similar_pairs(near: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs whose texts are similar enough, compared exactly."""
     wanted = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     # The ids wanted grow with the corpus, so they are shuffled at every size.
     wanted = wanted.hint("shuffle_hash")

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from meterflow.llm import decontamination, near_duplicates, vector_search
 
@@ -36,6 +37,20 @@ def test_altered_copies_form_a_class_through_their_original(spark):
     assert got == sorted([family, *([900 - i] for i in range(31, 51))])
 
 
+@pytest.mark.parametrize("large", [512, 50])
+def test_near_copies_are_found_among_pages_with_a_common_passage(spark, monkeypatch, large):
+    monkeypatch.setattr(near_duplicates, "LARGE_KEY", large)
+    common = " ".join(f"c{k}" for k in range(204))
+    rows = []
+    for k in range(1000):
+        # Pages 0 and 1, 2 and 3, up to 199, share ten words more than the passage:
+        # their similarity is 0.81, that of all others 0.74.
+        more = [f"s{k // 2 if k < 200 else k}x{n}" for n in range(10)]
+        rows.append((k, " ".join([common, *more, *(f"u{k}x{n}" for n in range(25))])))
+    got = classes(near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert got == [*([k, k + 1] for k in range(0, 200, 2)), *([k] for k in range(200, 1000))]
+
+
 def test_odd_texts_have_defined_classes(odd_docs, no_docs):
     got = classes(near_duplicates.duplicate_classes(odd_docs.union(odd_docs.where("text is null").selectExpr(
         "doc_id - 100", "text", "lang", "score", "ids"))))
