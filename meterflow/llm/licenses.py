@@ -1,8 +1,9 @@
 """Licences of files, by similarity to known notices and by directory.
 
 Stretches of lines that speak of licensing are compared with notices of common
-licences by the cosine of their TF-IDF vectors.  A file that is mostly such a
-stretch is a licence file, and covers the files below its directory that name
+licences by the cosine of their TF-IDF vectors, and whole files with whole
+licence texts.  A file that is such a text, or mostly such a stretch, is a
+licence file, and covers the files below its directory that name
 no licence themselves: each takes that of its nearest ancestor directory.
 
 Everything runs as DataFrame operations.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import operator
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,12 +37,16 @@ NOTICES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "dedicated to the public domain under CC0 1.0 Universal"),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
+#: Gives way to any licence that is stated as well.
+RESERVED = "LicenseRef-All-Rights-Reserved"
 MIN_SIMILARITY = 0.6
+MIN_TEXT_SIMILARITY = 0.85
 #: Share of its characters from which a file with a notice is a licence file.
 LICENSE_FILE_SHARE = 0.5
 
-_TOPICS = ("license", "licence", "permission", "permitted", "redistribut", "public domain")
+_TOPICS = ("license", "licence", "permission", "permitted", "redistribut", "public domain", "rights reserved")
 _WORD = r"[^\p{L}\p{N}]+"
 
 
@@ -60,59 +66,81 @@ def _terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), _WORD), lambda x: x != "")
 
 
-def _notice_weights(spark: SparkSession) -> DataFrame:
-    """TF-IDF weights of the notices' terms, each notice of length 1."""
-    rows = [(k, name, text) for k, (name, text) in enumerate(NOTICES)]
+@functools.cache
+def license_texts() -> tuple[tuple[str, str], ...]:
+    """Whole texts of common licences, by SPDX identifier."""
+    files = sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
+    texts = [(x.stem, x.read_text(encoding="utf-8")) for x in files]
+    # The Affero licence is the GPL's text under its own name, but for a section.
+    affero = dict(texts)["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL").replace("GNU General", "GNU Affero General")
+    return (*texts, ("AGPL-3.0", affero))
+
+
+def _term_weights(spark: SparkSession, known: tuple[tuple[str, str], ...]) -> DataFrame:
+    """TF-IDF weights of the terms of known texts, each text of length 1."""
+    rows = [(k, name, text) for k, (name, text) in enumerate(known)]
     terms = spark.createDataFrame(rows, "notice int, license string, text string")
     terms = terms.select("notice", "license", F.explode(_terms(F.col("text"))).alias("term"))
     counts = terms.groupBy("notice", "license", "term").agg(F.count("*").alias("times"))
     having = counts.groupBy("term").agg(F.count("*").alias("having"))
-    weights = counts.join(having, "term").withColumn("rarity", _rarity(F.col("having")))
+    weights = counts.join(having, "term").withColumn("rarity", _rarity(F.col("having"), len(known)))
     length = F.sqrt(F.sum((F.col("times") * F.col("rarity")) ** 2).over(Window.partitionBy("notice")))
     return weights.select("notice", "license", "term", "rarity", (F.col("times") * F.col("rarity") / length).alias("weight"))
 
 
-def _rarity(having: Column) -> Column:
-    return F.log((1 + len(NOTICES)) / (1 + having)) + 1
-
+def _rarity(having: Column, known: int) -> Column:
+    return F.log((1 + known) / (1 + having)) + 1
 
-def find_notices(files: DataFrame) -> DataFrame:
-    """The best notice in each file: ``path``, ``license``, ``similarity`` and ``share``.
 
-    ``share`` is the notice's part of the file's characters.  Files without a
-    notice similar enough to a known one are left out.
-    """
-    text = F.col("text")
-    stretch = F.explode_outer(_stretches(text)).alias("stretch")
-    found = files.where(_topical(text)).select("path", F.length(text).alias("size"), stretch)
-    # Kept, so that texts are read once; few files have a stretch.
-    found = keep(found.where("stretch is not null").withColumn("part", F.xxhash64("stretch")), "license-lines")
-    # Equal stretches are compared once, however many files hold them.
-    distinct = found.groupBy("part").agg(F.min("stretch").alias("stretch"))
+def _closest(parts: DataFrame, known: tuple[tuple[str, str], ...], least: float) -> DataFrame:
+    """The most similar known text of each ``part``, as ``best``, if similar enough."""
     counts = (
-        distinct.select("part", F.explode(_terms(F.col("stretch"))).alias("term"))
+        parts.select("part", F.explode(_terms(F.col("text"))).alias("term"))
         .groupBy("part", "term")
         .agg(F.count("*").alias("times"))
     )
-    weights = _notice_weights(files.sparkSession)
+    weights = _term_weights(parts.sparkSession, known)
     rarity = weights.select("term", "rarity").distinct()
-    own = F.col("times") * F.coalesce("rarity", _rarity(F.lit(0)))
-    known = counts.join(F.broadcast(rarity), "term", "left").withColumn("own", own)
-    length = known.groupBy("part").agg(F.sqrt(F.sum(F.col("own") ** 2)).alias("length"))
+    own = F.col("times") * F.coalesce("rarity", _rarity(F.lit(0), len(known)))
+    counts = counts.join(F.broadcast(rarity), "term", "left").withColumn("own", own)
+    length = counts.groupBy("part").agg(F.sqrt(F.sum(F.col("own") ** 2)).alias("length"))
     closeness = (
-        known.join(F.broadcast(weights.select("term", "notice", "license", "weight")), "term")
+        counts.join(F.broadcast(weights.select("term", "notice", "license", "weight")), "term")
         .groupBy("part", "notice", "license")
         .agg(F.sum(F.col("own") * F.col("weight")).alias("product"))
         .join(length, "part")
         .withColumn("similarity", F.col("product") / F.col("length"))
-        .where(F.col("similarity") >= MIN_SIMILARITY)
+        .where(F.col("similarity") >= least)
     )
-    best = closeness.groupBy("part").agg(F.max(F.struct("similarity", "license")).alias("best"))
-    named = found.join(best, "part").select(
+    return closeness.groupBy("part").agg(F.max(F.struct("similarity", "license")).alias("best"))
+
+
+def find_notices(files: DataFrame) -> DataFrame:
+    """The best notice in each file: ``path``, ``license``, ``similarity``, ``share`` and ``rank``.
+
+    ``share`` is the notice's part of the file's characters.  Of a file's
+    notices, the one with the highest ``rank`` counts: 2 for a whole licence
+    text, 1 for a stated licence and 0 for reserved rights.  Files without a
+    notice similar enough to a known one are left out.
+    """
+    text = F.col("text")
+    stretch = F.explode_outer(_stretches(text)).alias("stretch")
+    found = files.where(_topical(text)).select("path", F.length(text).alias("size"), stretch)
+    # Kept, so that texts are read once; few files have a stretch.
+    found = keep(found.where("stretch is not null").withColumn("part", F.xxhash64("stretch")), "license-lines")
+    # Equal stretches are compared once, however many files hold them.
+    distinct = found.groupBy("part").agg(F.min("stretch").alias("text"))
+    named = found.join(_closest(distinct, NOTICES, MIN_SIMILARITY), "part").select(
         "path",
-        F.struct("best.similarity", "best.license", (F.length("stretch") / F.col("size")).alias("share")).alias("best"),
+        "best",
+        (F.length("stretch") / F.col("size")).alias("share"),
+        (F.col("best.license") != RESERVED).cast("int").alias("rank"),
     )
-    return named.groupBy("path").agg(F.max("best").alias("best")).select("path", "best.*")
+    whole = keep(files.where(_topical(text)).select("path", "text", F.xxhash64("text").alias("part")), "license-files")
+    same = _closest(whole.groupBy("part").agg(F.min("text").alias("text")), license_texts(), MIN_TEXT_SIMILARITY)
+    whole = whole.join(same, "part").select("path", "best", F.lit(1.0).alias("share"), F.lit(2).alias("rank"))
+    best = F.max(F.struct("rank", "best.similarity", "best.license", "share")).alias("best")
+    return named.unionByName(whole).groupBy("path").agg(best).select("path", "best.*")
 
 
 def scan_licenses(files: DataFrame) -> DataFrame:
@@ -128,7 +156,7 @@ def scan_licenses(files: DataFrame) -> DataFrame:
     files = files.drop("license", "similarity", "license_path")
     notices = keep(find_notices(files.where("path is not null").select("path", "text")), "licenses")
     folder = F.regexp_replace("path", "[^/]*$", "")
-    rank = F.struct("similarity", "license", "path")
+    rank = F.struct("rank", "similarity", "license", "path")
     covers = (
         notices.where(F.col("share") >= LICENSE_FILE_SHARE)
         .groupBy(folder.alias("ancestor"))
@@ -143,7 +171,7 @@ def scan_licenses(files: DataFrame) -> DataFrame:
     inherited = folders.select("folder", F.explode(above).alias("ancestor")).join(covers, "ancestor")
     inherited = inherited.groupBy("folder").agg(nearest).select("folder", "nearest.cover")
 
-    stated = notices.select("path", F.struct("similarity", "license", "path").alias("stated"))
+    stated = notices.select("path", rank.alias("stated"))
     found = F.coalesce("stated", "cover")
     return (
         files.withColumn("folder", folder)

@@ -131,3 +131,14 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
         None: (None, None),
     }
     assert licenses.scan_licenses(files.where("false")).count() == 0
+
+
+def test_whole_licence_texts_cover_their_folders(spark):
+    texts = dict(licenses.license_texts())
+    rows = [(f"{name}/LICENSE", f"Copyright (c) 2020 Some Author\n\n{text}") for name, text in texts.items()]
+    rows += [(f"{name}/src/x.py", "print(1)") for name in texts]
+    rows += [("MIT/own.txt", "A story.\nAll rights reserved.\nThe end of it.")]
+    files = spark.createDataFrame(rows, "path string, text string")
+    got = {x["path"]: x["license"] for x in licenses.scan_licenses(files).collect()}
+    assert got.pop("MIT/own.txt") == licenses.RESERVED
+    assert got == {path: path.split("/")[0] for path in got}
