@@ -299,9 +299,9 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
     order and joined by commas, of members without further turns.  No
     conversation, no node.
     """
-    turns = F.coalesce("turns", F.array().cast("array<struct<role:string,text:string>>"))
-    sizes = F.transform(turns, lambda x: F.coalesce(F.octet_length(x["text"]), F.lit(0)))
-    path = F.unhex(F.array_join(F.transform(turns, _turn_digest), ""))
+    sizes = F.transform("turns", lambda x: F.coalesce(F.octet_length(x["text"]), F.lit(0)))
+    sizes = F.coalesce(sizes, F.array().cast("array<int>"))
+    path = F.unhex(F.coalesce(F.array_join(F.transform("turns", _turn_digest), ""), F.lit("")))
     named = conversations.where("conv_id is not null")
     paths = keep(named.select(F.col("conv_id").cast("long"), path.alias("path"), sizes.alias("sizes")), "paths")
 

@@ -148,6 +148,10 @@ def _listed(found: Column) -> Column:
     return F.array_join(one, ",")
 
 
+def _number_of(kind: str) -> Column:
+    return F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def document_secrets(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
     """Secrets in every document: counts, a digest of the base rules' spans, and all spans.
 
@@ -157,13 +161,9 @@ def document_secrets(spark: SparkSession, data_dir: str, ledger: str | None = No
     ledger = ledger or scratch_path(spark, "secret-ledger")
     found = find_secrets(read_table(spark, data_dir, "documents"), ledger, ["doc_id"])
     base = F.filter("found", lambda x: x["kind"].isin([rule.kind for rule in BASE_RULES]))
-    counts = {
-        f"n_{rule.kind}": F.size(F.filter("found", lambda x, kind=rule.kind: x["kind"] == kind)).cast("long")
-        for rule in BASE_RULES
-    }
     return found.select(
         "doc_id",
-        *[count.alias(name) for name, count in counts.items()],
+        *[_number_of(rule.kind) for rule in BASE_RULES],
         F.sha2(_listed(base), 256).alias("base_sha256"),
         _listed(F.col("found")).alias("spans"),
     )
