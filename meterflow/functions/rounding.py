@@ -42,3 +42,12 @@ def exact_round(x: Column, digits: int) -> Column:
     return F.when(x.isNull(), F.lit(None).cast("double")).when(
         F.isnan(x) | (F.abs(p) >= F.lit(_LARGE)), x
     ).otherwise(rounded)
+
+
+#: Up to here, sums of 3-place values fit an exact decimal however many there are.
+HUGE = 1e22
+
+
+def is_huge(c: Column) -> Column:
+    """Whether a number is beyond what exact decimals can add up."""
+    return F.abs(c) >= F.lit(HUGE)

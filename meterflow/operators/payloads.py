@@ -203,13 +203,13 @@ def flatten_reading_points(parsed: DataFrame) -> DataFrame:
     )
 
 
-def reading_writes(accepted: DataFrame) -> DataFrame:
-    """Cleaned writes of accepted responses, one per point.
+def reading_writes(accepted: DataFrame, *extra: str) -> DataFrame:
+    """Cleaned writes of accepted responses, one per point, with ``extra`` response columns.
 
     Carries the arrival order (landed_at, response_id, node_pos, series_pos,
     point_pos) that decides which write of a key wins.
     """
-    points = reading_points(accepted, "account_id", "landed_at", "fetched_at")
+    points = reading_points(accepted, "account_id", "landed_at", "fetched_at", *extra)
     cleaned = with_clean_value(points.withColumn("raw_value", F.col("p.Value")), "raw_value")
     return cleaned.select(
         "account_id",
@@ -227,6 +227,31 @@ def reading_writes(accepted: DataFrame) -> DataFrame:
         epoch_to_utc(F.col("p.Time")).alias("ts"),
         "value",
         "is_invalid",
+        *extra,
+    )
+
+
+#: Position of the row that stands for a response as a whole.
+RESPONSE_ROW = -1
+
+
+def reading_rows(verdicts: DataFrame) -> DataFrame:
+    """The writes of ``reading_writes``, and before them a row for each response.
+
+    A load needs both; together they take one parse of every body.  A response's
+    own row has ``node_pos`` -1, the ``utl`` it was asked for and the ``reason`` why
+    it can't load, NULL if it can.
+    """
+    whole = F.from_json(F.lit('[{"Result": [{"Values": [{}]}]}]'), schemas.READING_BODY)
+    accepted = F.when(F.col("reason").isNull(), F.col("nodes"))
+    rows = verdicts.withColumn("nodes", F.concat(whole, F.coalesce(accepted, F.slice(whole, 1, 0))))
+    rows = rows.withColumn("requested_utl", F.col("utl"))
+    is_response = F.col("node_pos") == F.lit(RESPONSE_ROW)
+    return (
+        reading_writes(rows, "reason", "requested_utl")
+        .withColumn("node_pos", F.col("node_pos") - F.lit(1))
+        .withColumn("utl", F.when(is_response, F.col("requested_utl")).otherwise(F.col("utl")))
+        .drop("requested_utl")
     )
 
 

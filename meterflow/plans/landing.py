@@ -20,13 +20,12 @@ from meterflow.operators import payloads, series
 from meterflow.operators.merge import invoice_lines_from_items, readings_from_writes
 from meterflow.session import configure_session, tables_root
 from meterflow.sinks import manifest
+from meterflow.sinks.readings import ReadingsStore
 from meterflow.sinks.store import (
     INVOICE_REJECTS_SCHEMA,
-    PARTITION,
     READING_REJECTS_SCHEMA,
     InvoiceLinesStore,
     QuarantineStore,
-    ReadingsStore,
 )
 from meterflow.sources import landed
 
@@ -79,9 +78,13 @@ class Landing:
     def loaded_files(self, table: str, landed_table: str) -> manifest.LoadedFiles:
         return manifest.LoadedFiles(self.table(landed_table), self.manifest_path(table))
 
+    def unloaded_readings(self, store: ReadingsStore, note: str = "files") -> manifest.LoadedFiles:
+        """The landed reading files, of which a note of the store lists those taken in."""
+        return manifest.LoadedFiles(self.table("reading_responses"), store.version().notes.get(note))
+
     @cached_property
     def readings_are_stored(self) -> bool:
-        return self.use_stored and manifest.has_loaded(self.spark, self.manifest_path("readings"))
+        return self.use_stored and "files" in self.readings_store().version().notes
 
     @cached_property
     def invoice_lines_are_stored(self) -> bool:
@@ -134,30 +137,21 @@ class Landing:
     def readings_between(self, start: F.Column | None, end: F.Column | None) -> DataFrame:
         """Readings with floor_hour(start) <= ts < floor_hour(end).
 
-        On the stored table the bounds also prune its day partitions.
+        On the stored table only the days in the range are read.
         """
-        if self.readings_are_stored:
-            df = self.readings_store().read_with_order()
-            day = F.col(PARTITION)
-            if start is not None:
-                df = df.where(day >= F.to_date(truncate_ntz(start, "hour")))
-            if end is not None:
-                df = df.where(day <= F.to_date(end))
-            df = df.select(*schemas.READING_COLUMNS)
-        else:
-            df = self.readings()
+        df = self.readings_store().read_days(start, end) if self.readings_are_stored else self.readings()
         return series.hour_range(df, start, end)
 
+    def marks(self) -> DataFrame:
+        """High-water marks per account and utility."""
+        if self.readings_are_stored:
+            return self.readings_store().marks()
+        return series.high_water_marks(self.readings())
+
     def _landed_where(self, table: str, condition: F.Column) -> DataFrame:
         """Landed rows, filtered by the scan and spread only then."""
         return landed.spread(self.table(table).where(condition), self.spark)
 
-    def landed_before(self, cutoff: dt.datetime) -> DataFrame:
-        return self._landed_where("reading_responses", F.col("landed_at") < instant_literal(cutoff))
-
-    def landed_from(self, cutoff: dt.datetime) -> DataFrame:
-        return self._landed_where("reading_responses", F.col("landed_at") >= instant_literal(cutoff))
-
     # ---------------------------------------------------------- invoices
     def invoice_verdicts(self, responses: DataFrame | None = None) -> DataFrame:
         src = self.invoice_responses if responses is None else responses

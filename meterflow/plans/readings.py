@@ -25,8 +25,9 @@ from meterflow.plans.landing import (
     instant_literal,
     ts_literal,
 )
-from meterflow.session import tables_root
-from meterflow.sinks.store import ReadingsStore
+from meterflow.session import scratch_path, tables_root
+from meterflow.sinks.parsed import parsed_once, rejected
+from meterflow.sinks.readings import ReadingsStore
 from meterflow.sources.fetch import replay_reading_ranges
 
 
@@ -128,32 +129,47 @@ def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     land = Landing(spark, data_dir)
     store = land.readings_store()
-    files = land.loaded_files("readings", "reading_responses")
+    files = land.unloaded_readings(store)
     responses = files.unread()
     if responses is not None:
-        verdicts = land.reading_verdicts(landed.spread(responses, spark))
-        land.reading_rejects_store().append(payloads.reading_rejects(verdicts))
-        store.upsert(payloads.reading_writes(payloads.keep_accepted(verdicts, "nodes")))
-        files.note()
+        with parsed_once(land.reading_verdicts(landed.spread(responses, spark))) as (heads, writes):
+            land.reading_rejects_store().append(rejected(heads))
+            store.upsert(writes, {"files": files.save(f"{store.path}/files")})
     return store.read()
 
 
+def _merge_unread(
+    land: Landing, store: ReadingsStore, note: str, landed_at: F.Column, marks: DataFrame | None = None
+) -> None:
+    """Merge the landed responses of a time range from files that ``note`` lacks."""
+    files = land.unloaded_readings(store, note)
+    responses = files.unread()
+    if responses is not None:
+        writes = land.reading_writes(landed.spread(responses.where(landed_at), land.spark))
+        if marks is not None:
+            writes = series.at_or_after_marks(writes, marks)
+        store.upsert(writes, {note: files.save(f"{store.path}/files")})
+
+
+def _split_at(cutoff: dt.datetime) -> tuple[F.Column, F.Column]:
+    landed_at, limit = F.col("landed_at"), instant_literal(cutoff)
+    return landed_at < limit, landed_at >= limit
+
+
 def upsert_readings(
     spark: SparkSession, data_dir: str, cutoff: dt.datetime = BATCH_CUTOFF
 ) -> DataFrame:
     """Merge the responses landed from ``cutoff`` on into a stored table
-    holding the readings of everything landed before it, then merge the same
-    batch again (a replay), and return the stored table.
+    holding the readings of everything landed before it, and return that table.
 
-    The table lives at a fixed place per landing and cut-off; running the
-    job again replays both merges, which changes nothing.
+    The table lives at a fixed place per landing and cut-off.  A later run merges
+    only files that landed since, and one that was stopped is taken up again.
     """
     land = Landing(spark, data_dir)
     store = ReadingsStore(spark, _job_table(spark, data_dir, "upsert", cutoff))
-    store.upsert(land.reading_writes(land.landed_before(cutoff)))
-    batch = land.reading_writes(land.landed_from(cutoff))
-    store.upsert(batch)
-    store.upsert(batch)
+    before, since = _split_at(cutoff)
+    _merge_unread(land, store, "history", before)
+    _merge_unread(land, store, "batch", since)
     return store.read()
 
 
@@ -163,19 +179,52 @@ def incremental_catch_up(
     """One catch-up run over a stored state of everything landed before
     ``cutoff``: responses landed later contribute only points at or after the
     stored high-water mark of their (account, utility); older corrections are
-    ignored.  The marks are those of the state before the cut-off, kept from the
-    first run, so a repeated run takes in what has landed since.  Only touched
-    day partitions are rewritten."""
+    ignored.
+
+    The state and its marks are built by the first run.  Later ones read only
+    files that have landed since and rewrite only the days these touch; with no
+    new file, nothing is read or written.  What a run has taken in is noted in
+    the same commit as its readings, so it may stop anywhere.
+    """
     land = Landing(spark, data_dir)
     store = ReadingsStore(spark, _job_table(spark, data_dir, "catch_up", cutoff))
-    store.upsert(land.reading_writes(land.landed_before(cutoff)))
-    marks = store.first_marks(by=("account_id", "utl"))
-    writes = land.reading_writes(land.landed_from(cutoff))
-    newer = series.at_or_after_marks(writes, marks)
-    store.upsert(newer)
+    before, since = _split_at(cutoff)
+    _merge_unread(land, store, "history", before)
+    marks = store.kept_marks()
+    _merge_unread(land, store, "batch", since, marks)
     return store.read()
 
 
+def compact_readings_store(
+    spark: SparkSession, data_dir: str, cutoff: dt.datetime = BATCH_CUTOFF
+) -> DataFrame:
+    """Join the small files of all months before ``cutoff`` that loads up to then
+    left behind, merge what landed since, and return each month's rows and files.
+
+    ``files_before`` and ``files_after`` count the files just before and after the
+    compaction.  Each run builds its own table.
+    """
+    land = Landing(spark, data_dir)
+    store = ReadingsStore(spark, scratch_path(spark, "compacted-readings"))
+    before, since = _split_at(cutoff)
+    _merge_unread(land, store, "history", before)
+    files = [store.files_by_month()]
+    store.compact(cutoff.date())
+    files.append(store.files_by_month())
+    _merge_unread(land, store, "batch", since)
+    months = store.read().groupBy(F.trunc(F.to_date("ts"), "month").cast("timestamp_ntz").alias("month")).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count(F.when(F.col("value").isNull(), 1)).alias("null_count"),
+        F.count_distinct("node_id").alias("node_count"),
+    )
+    for name, counted in zip(("files_before", "files_after"), files, strict=True):
+        rows = [(f"{month}-01 00:00:00", n) for month, n in counted.items()]
+        counts = spark.createDataFrame(rows, f"start STRING, {name} BIGINT")
+        counts = counts.select(F.col("start").cast("timestamp_ntz").alias("month"), name)
+        months = months.join(F.broadcast(counts), "month", "left").fillna(0, [name])
+    return months
+
+
 # ------------------------------------------------------------- selections
 
 
@@ -187,7 +236,7 @@ def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest stored reading hour per account and utility (NULL values count)."""
-    return series.high_water_marks(readings(spark, data_dir))
+    return Landing(spark, data_dir).marks()
 
 
 def resume_ranges(spark: SparkSession, data_dir: str, now: dt.datetime = REPORT_NOW) -> DataFrame:
@@ -196,7 +245,7 @@ def resume_ranges(spark: SparkSession, data_dir: str, now: dt.datetime = REPORT_
     return series.resume_ranges(
         land.table("meter_accounts"),
         land.table("utility_types"),
-        series.high_water_marks(land.readings()),
+        land.marks(),
         ts_literal(now),
     )
 

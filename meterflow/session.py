@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Layout of the stored tables; raised when a change makes older ones unreadable.
-TABLE_FORMAT = 3
+TABLE_FORMAT = 4
 
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",

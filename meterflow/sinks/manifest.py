@@ -6,6 +6,8 @@ merged.  Reports then read the stored table without looking at the landing zone.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,20 +26,20 @@ def has_loaded(spark: SparkSession, path: str) -> bool:
 
 
 class LoadedFiles:
-    """The files of a landed table, of which ``path`` notes those taken in.
+    """The files of a landed table, of which ``path`` notes those taken in, if any.
 
     A file that was replaced counts as a new one.  If a load stops before its
     files are noted, the next one merges them again, which changes nothing.
     """
 
-    def __init__(self, landed: DataFrame, path: str):
+    def __init__(self, landed: DataFrame, path: str | None):
         self.landed = landed
         self.path = path
-        self.first = not has_loaded(landed.sparkSession, path)
+        self.first = path is None or not has_loaded(landed.sparkSession, path)
+        self.known = None if self.first else landed.sparkSession.read.schema(FILES_SCHEMA).parquet(path)
         self.new = landed.select(*[f"_metadata.{x}" for x in _FILE]).distinct()
         if not self.first:
-            known = landed.sparkSession.read.schema(FILES_SCHEMA).parquet(path)
-            self.new = self.new.join(known, _FILE, "left_anti")
+            self.new = self.new.join(self.known, _FILE, "left_anti")
 
     def unread(self) -> DataFrame | None:
         """Rows of the new files, or None if there are none; all rows at the first load."""
@@ -49,3 +51,10 @@ class LoadedFiles:
     def note(self) -> None:
         """Note the new files as taken in."""
         self.new.write.mode("append").parquet(self.path)
+
+    def save(self, folder: str) -> str:
+        """Write a list of all files, old and new, to a new place in ``folder``, and name it."""
+        path = f"{folder}/{uuid.uuid4().hex}"
+        files = self.new if self.known is None else self.known.unionByName(self.new)
+        files.coalesce(1).write.parquet(path)
+        return path

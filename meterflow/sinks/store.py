@@ -1,26 +1,9 @@
-"""Stored readings and invoice-lines tables on plain Parquet.
-
-Readings (last write wins) are partitioned by the UTC date of ``ts``.  An
-upsert merges a batch only with the days it touches and rewrites just those
-partitions (dynamic partition overwrite); every other file stays untouched.
-A ten-minute incremental batch touches a day or two, so the rewrite stays
-small however long the history grows.  Before writing, rows are grouped by
-day (adaptive execution sizes the write tasks) and sorted by node and time,
-so a day is a few files whose min/max statistics let node and time filters
-skip row groups.
-Each stored row keeps the arrival order of the write that produced it
-(landed_at, response_id and body positions), so the merge is "greatest order
-wins" between stored and new rows.  That makes a replayed or out-of-order
-batch harmless and an interrupted publish repeatable: running the same upsert
-again yields the same table.
-
-Merged partitions are staged under the workspace first and published from
-there, because Spark cannot overwrite a path it is reading in the same job.
-This protects against bad data and makes retries safe; it is not an atomic
-multi-writer transaction, so one writer per table at a time.
+"""Stored invoice lines and quarantined responses on plain Parquet.
 
 Invoice lines (first write wins) are append-only: a batch adds only keys the
-table does not hold yet, so stored lines never change.
+table does not hold yet, so stored lines never change.  Only a batch that holds an
+earlier write of a stored key rewrites the table, from a staged copy which the
+next run puts in place if this one is stopped.
 """
 
 from __future__ import annotations
@@ -32,20 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow import schemas
-from meterflow.operators.merge import (
-    INVOICE_ORDER,
-    READING_ORDER,
-    invoice_lines_from_items,
-    readings_from_writes,
-)
+from meterflow.operators.merge import INVOICE_ORDER, invoice_lines_from_items
 from meterflow.session import scratch_path
+from meterflow.sinks.folders import remove_own_folder
 
-PARTITION = "ts_date"
-READING_STORE_SCHEMA = (
-    schemas.READINGS
-    + ", landed_at TIMESTAMP, response_id BIGINT, node_pos INT, series_pos INT, point_pos INT"
-    + f", {PARTITION} DATE"
-)
 INVOICE_STORE_SCHEMA = (
     schemas.INVOICE_LINES
     + ", landed_at TIMESTAMP, response_id BIGINT, invoice_pos INT, part_pos INT, item_pos INT"
@@ -60,16 +33,6 @@ def _exists(spark: SparkSession, path: str, schema: str) -> bool:
         return False
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created (never a caller's path)."""
-    jvm = getattr(spark, "_jvm", None)
-    if jvm is None:
-        return
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
 def null_safe_key_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join on ``key`` with NULL equal to NULL."""
     r = right.select(*[F.col(k).alias(f"_k_{k}") for k in key])
@@ -120,98 +83,6 @@ class _PublishedTable:
             self._note_publish(row["merged"], done=True)
 
 
-class ReadingsStore(_PublishedTable):
-    """The readings table at ``path`` (Parquet, partitioned by UTC date)."""
-
-    def exists(self) -> bool:
-        return _exists(self.spark, self.path, READING_STORE_SCHEMA)
-
-    def read_with_order(self) -> DataFrame:
-        return self.spark.read.schema(READING_STORE_SCHEMA).parquet(self.path)
-
-    def read(self) -> DataFrame:
-        """The readings: one row per key, the stored winning value."""
-        return self.read_with_order().select(*schemas.READING_COLUMNS)
-
-    def upsert(self, writes: DataFrame) -> list:
-        """Merge cleaned writes (see ``reading_writes``) into the table.
-
-        Returns the list of day partitions that were written.
-        """
-        spark = self.spark
-        self._finish_interrupted()
-        winners = readings_from_writes(writes, keep_order=True).withColumn(
-            PARTITION, F.to_date("ts")
-        )
-        if not self.exists():
-            # First load: nothing to merge with, write the table directly.
-            self._layout(winners).write.partitionBy(PARTITION).parquet(self.path)
-            return self._days(self.read_with_order())
-        staging = scratch_path(spark, "staging-readings")
-        batch_path = f"{staging}/batch"
-        merged_path = f"{staging}/merged"
-        publishing = False
-        try:
-            self._layout(winners).write.partitionBy(PARTITION).parquet(batch_path)
-            batch = spark.read.schema(READING_STORE_SCHEMA).parquet(batch_path)
-            touched = self._days(batch)
-            if not touched:
-                return []
-            stored = self.read_with_order().where(F.col(PARTITION).isin(touched))
-            combined = stored.unionByName(batch)
-            merged = readings_from_writes(combined, keep_order=True).withColumn(
-                PARTITION, F.to_date("ts")
-            )
-            self._layout(merged).write.partitionBy(PARTITION).parquet(merged_path)
-            publishing = True
-            self._publish_noted(merged_path)
-            publishing = False
-            return touched
-        finally:
-            # Days are replaced one after another: what a stopped publish was
-            # putting in place stays, for the next run to finish.
-            if not publishing:
-                remove_own_folder(spark, staging)
-
-    def _publish(self, merged_path: str) -> None:
-        """Put merged days in the place of the stored ones."""
-        (
-            self.spark.read.schema(READING_STORE_SCHEMA)
-            .parquet(merged_path)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
-            .parquet(self.path)
-        )
-
-    def first_marks(self, by: Sequence[str]) -> DataFrame:
-        """High-water marks as they were when first asked for."""
-        path = f"{self.path}-first-marks"
-        schema = self.marks(by).schema
-        if not _exists(self.spark, path, schema):
-            self.marks(by).write.parquet(path)
-        return self.spark.read.schema(schema).parquet(path)
-
-    @staticmethod
-    def _days(table: DataFrame) -> list:
-        """The day partitions present (the only rows brought to the driver)."""
-        return sorted(r[0] for r in table.select(PARTITION).distinct().collect())
-
-    def _layout(self, df: DataFrame) -> DataFrame:
-        """Group rows by day for writing and sort them by node and time.
-
-        The rebalance hint lets adaptive execution size the write tasks from
-        the real data: a large day is split over several tasks, small days
-        are packed into one, so files stay near the advisory partition size
-        at any scale instead of one per day and shuffle partition.
-        """
-        return df.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, "node_id", "ts")
-
-    def marks(self, by: Sequence[str] = ("account_id", "utl")) -> DataFrame:
-        """High-water marks: greatest stored ts per ``by`` (NULL values count)."""
-        return self.read().groupBy(*by).agg(F.max("ts").alias("mark"))
-
-
 class InvoiceLinesStore(_PublishedTable):
     """The invoice-lines table at ``path`` (Parquet, append-only)."""
 
@@ -297,10 +168,8 @@ INVOICE_REJECTS_SCHEMA = "response_id BIGINT, account_id BIGINT, reason STRING"
 __all__ = [
     "INVOICE_ORDER",
     "INVOICE_REJECTS_SCHEMA",
-    "READING_ORDER",
     "READING_REJECTS_SCHEMA",
     "InvoiceLinesStore",
     "QuarantineStore",
-    "ReadingsStore",
     "null_safe_key_join",
 ]

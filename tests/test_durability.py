@@ -1,41 +1,12 @@
-"""Stopped publishes, repeated catch-ups, deep trees, huge values, odd ids."""
-
-import os
+"""Deep trees, huge values, odd ids."""
 
 import pytest
 from pyspark.sql import functions as F
-from test_golden import FIRST, SECOND, reading_responses
 
 from meterflow import schemas
 from meterflow.operators.hierarchy import ancestor_pairs
 from meterflow.operators.rollups import exact_mean, exact_sum
-from meterflow.plans.landing import Landing
 from meterflow.sinks.jdbc import export_tables, read_readings
-from meterflow.sinks.store import ReadingsStore
-
-
-def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
-
-
-def test_a_stopped_publish_is_finished_by_the_next_run(spark, scratch, monkeypatch):
-    land = Landing(spark, "unused", use_stored=False)
-    both = reading_responses(spark, [FIRST, SECOND])
-    first, second = (land.reading_writes(both.where(f"response_id = {k}")) for k in (1, 2))
-    store = ReadingsStore(spark, os.path.join(scratch, "readings"))
-    store.upsert(first)
-    marks = _rows(store.first_marks(("account_id", "utl")))
-
-    def stop(self, merged_path):
-        raise RuntimeError("stopped while publishing")
-
-    with monkeypatch.context() as patch:
-        patch.setattr(ReadingsStore, "_publish", stop)
-        with pytest.raises(RuntimeError):
-            store.upsert(second)
-    store.upsert(first.where("false"))
-    assert _rows(store.read()) == _rows(land.readings(both))
-    assert _rows(store.first_marks(("account_id", "utl"))) == marks
 
 
 def test_every_ancestor_of_a_deep_node_is_found(spark):
@@ -47,6 +18,8 @@ def test_huge_values_stay_in_sums(spark):
     values = spark.createDataFrame([(1e18,), (0.125,), (None,)], "v double")
     total, mean = values.select(exact_sum(F.col("v")), exact_mean(F.col("v"))).first()
     assert (total, mean) == (1e18, 5e17)
+    huge = values.unionByName(spark.createDataFrame([(1e36,), (-3e40,)], "v double"))
+    assert huge.select(exact_sum(F.col("v"))).first()[0] == pytest.approx(1e36 - 3e40)
 
 
 def test_negative_and_null_node_ids_are_read_back(spark):

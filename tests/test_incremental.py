@@ -24,6 +24,11 @@ def _land(df, folder, table):
     df.coalesce(1).write.mode("append").parquet(os.path.join(folder, f"{table}.parquet"))
 
 
+def _unread(spark, folder):
+    land = Landing(spark, folder)
+    return land.unloaded_readings(land.readings_store()).unread()
+
+
 @pytest.fixture
 def landing(spark, scratch):
     """A folder with one good and one broken response of either kind."""
@@ -39,14 +44,14 @@ def landing(spark, scratch):
 def test_a_load_reads_new_files_only_and_reports_parse_nothing(spark, landing):
     readings.load_readings(spark, landing)
     _land(reading_responses(spark, [FIRST, SECOND]).where("response_id = 2"), landing, "reading_responses")
-    new = Landing(spark, landing).loaded_files("readings", "reading_responses").unread()
+    new = _unread(spark, landing)
     assert [row["response_id"] for row in new.collect()] == [2]
     report = readings.high_water_marks(spark, landing)
     assert "from_json" not in report._jdf.queryExecution().toString()
 
     loaded = _rows(readings.load_readings(spark, landing))
     assert loaded == _rows(Landing(spark, landing, use_stored=False).readings())
-    assert Landing(spark, landing).loaded_files("readings", "reading_responses").unread() is None
+    assert _unread(spark, landing) is None
     assert _rows(readings.readings(spark, landing)) == loaded
 
 
@@ -80,9 +85,9 @@ def test_rejects_are_kept_and_malformed_bodies_counted(spark, landing):
 
 def test_published_tables_have_the_documented_columns(spark, landing):
     first = _rows(catalog.publish_catalog_views(spark, landing))
-    assert spark.table("readings").columns == list(schemas.READING_COLUMNS)
+    assert spark.table("readings").columns == [*schemas.READING_COLUMNS, "period"]
     assert spark.table("invoice_lines").columns == list(schemas.INVOICE_LINE_COLUMNS)
-    assert _rows(spark.table("readings")) == _rows(readings.load_readings(spark, landing))
+    assert _rows(spark.table("readings").drop("period")) == _rows(readings.load_readings(spark, landing))
     assert _rows(catalog.publish_catalog_views(spark, landing)) == first
 
 

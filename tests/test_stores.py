@@ -5,7 +5,8 @@ import os
 from test_golden import FIRST, INVOICES, SECOND, invoice_responses, reading_responses
 
 from meterflow.plans.landing import Landing
-from meterflow.sinks.store import InvoiceLinesStore, ReadingsStore
+from meterflow.sinks.readings import ReadingsStore
+from meterflow.sinks.store import InvoiceLinesStore
 
 
 def _rows(df):
