@@ -138,7 +138,7 @@ def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
-def _merge_unread(
+def merge_unread(
     land: Landing, store: ReadingsStore, note: str, landed_at: F.Column, marks: DataFrame | None = None
 ) -> None:
     """Merge the landed responses of a time range from files that ``note`` lacks."""
@@ -151,7 +151,7 @@ def _merge_unread(
         store.upsert(writes, {note: files.save(f"{store.path}/files")})
 
 
-def _split_at(cutoff: dt.datetime) -> tuple[F.Column, F.Column]:
+def split_at(cutoff: dt.datetime) -> tuple[F.Column, F.Column]:
     landed_at, limit = F.col("landed_at"), instant_literal(cutoff)
     return landed_at < limit, landed_at >= limit
 
@@ -167,9 +167,9 @@ def upsert_readings(
     """
     land = Landing(spark, data_dir)
     store = ReadingsStore(spark, _job_table(spark, data_dir, "upsert", cutoff))
-    before, since = _split_at(cutoff)
-    _merge_unread(land, store, "history", before)
-    _merge_unread(land, store, "batch", since)
+    before, since = split_at(cutoff)
+    merge_unread(land, store, "history", before)
+    merge_unread(land, store, "batch", since)
     return store.read()
 
 
@@ -188,10 +188,10 @@ def incremental_catch_up(
     """
     land = Landing(spark, data_dir)
     store = ReadingsStore(spark, _job_table(spark, data_dir, "catch_up", cutoff))
-    before, since = _split_at(cutoff)
-    _merge_unread(land, store, "history", before)
+    before, since = split_at(cutoff)
+    merge_unread(land, store, "history", before)
     marks = store.kept_marks()
-    _merge_unread(land, store, "batch", since, marks)
+    merge_unread(land, store, "batch", since, marks)
     return store.read()
 
 
@@ -206,12 +206,12 @@ def compact_readings_store(
     """
     land = Landing(spark, data_dir)
     store = ReadingsStore(spark, scratch_path(spark, "compacted-readings"))
-    before, since = _split_at(cutoff)
-    _merge_unread(land, store, "history", before)
+    before, since = split_at(cutoff)
+    merge_unread(land, store, "history", before)
     files = [store.files_by_month()]
     store.compact(cutoff.date())
     files.append(store.files_by_month())
-    _merge_unread(land, store, "batch", since)
+    merge_unread(land, store, "batch", since)
     months = store.read().groupBy(F.trunc(F.to_date("ts"), "month").cast("timestamp_ntz").alias("month")).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("null_count"),

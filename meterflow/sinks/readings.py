@@ -104,6 +104,10 @@ class ReadingsStore:
         """The readings: one row per key, the stored winning value."""
         return self.read_with_order().select(*schemas.READING_COLUMNS)
 
+    def read_folders(self, folders: Mapping[str, str]) -> DataFrame:
+        """The readings of some periods of a version."""
+        return self._rows(folders).select(*schemas.READING_COLUMNS)
+
     def read_days(self, start: Column | None, end: Column | None) -> DataFrame:
         """The readings of all periods that overlap a range; other files aren't opened."""
         rows = self.read_with_order()

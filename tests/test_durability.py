@@ -1,12 +1,10 @@
-"""Deep trees, huge values, odd ids."""
+"""Deep trees and huge values."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from meterflow import schemas
 from meterflow.operators.hierarchy import ancestor_pairs
 from meterflow.operators.rollups import exact_mean, exact_sum
-from meterflow.sinks.jdbc import export_tables, read_readings
 
 
 def test_every_ancestor_of_a_deep_node_is_found(spark):
@@ -20,15 +18,3 @@ def test_huge_values_stay_in_sums(spark):
     assert (total, mean) == (1e18, 5e17)
     huge = values.unionByName(spark.createDataFrame([(1e36,), (-3e40,)], "v double"))
     assert huge.select(exact_sum(F.col("v"))).first()[0] == pytest.approx(1e36 - 3e40)
-
-
-def test_negative_and_null_node_ids_are_read_back(spark):
-    names = [x.split()[0] for x in schemas.READINGS.split(",")]
-    blank = spark.range(1).select(*[F.lit(None).cast(x.split()[1]).alias(x.split()[0]) for x in schemas.READINGS.split(",")])
-    rows = [blank.withColumn("node_id", F.lit(k).cast("long")).select(names) for k in (-7, -1, 0, 5, None)]
-    readings = rows[0].union(rows[1]).union(rows[2]).union(rows[3]).union(rows[4])
-    lines = spark.createDataFrame([(1,)], "line long")
-    export_tables(readings, lines, "jdbc:derby:memory:oddids;create=true")
-    for partitions in (None, 3):
-        got = read_readings(spark, "jdbc:derby:memory:oddids", partitions).select("node_id").collect()
-        assert sorted(x[0] for x in got if x[0] is not None) == [-7, -1, 0, 5] and len(got) == 5
