@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.links import components
@@ -37,8 +37,10 @@ COORDINATES_PER_BAND = 5
 PIVOTS = 3
 #: Keys with at most this many members have all their pairs compared.
 SMALL_KEY = 8
-#: Members that are left apart in a key, from which it is split by further keys.
-LARGE_KEY = 512
+#: Members of a key that one task compares with as many others, and the word runs
+#: that it looks at together.
+BLOCK = 1024
+COLUMNS_AT_ONCE = 4096
 #: Agreement of signatures below which no exact comparison is made: over four
 #: standard deviations under the similarity sought.
 SIGNATURE_SLACK = 0.16
@@ -201,9 +203,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     members that are still apart with new central ones, until a round finds no
     link.  That joins large groups of copies with few pairs.  Texts that still
     share a key without being joined, such as pages around a common passage,
-    are then all compared with each other; of keys with very many of them,
-    those that share a second key.  A pair of similarity 0.8 in such keys only
-    does so with probability 0.999.
+    are then all compared with each other, block by block.
     """
     texts = docs.select("doc_id", "text")
     copies = {
@@ -249,7 +249,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         links = keep(_linked(pairs, signed, texts), "links")
         used = pivots.select("band", F.col("pivot").alias("id"))
         if links.isEmpty():
-            rest = _linked_rest(apart.join(used, ["band", "id"], "left_anti"), signed, texts)
+            rest = _linked_rest(apart.join(used, ["band", "id"], "left_anti"), texts)
             if not rest.isEmpty():
                 found = rest if found is None else found.unionByName(rest)
                 roots = keep(components(found), "roots")
@@ -287,35 +287,90 @@ def _linked(pairs: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
     return _similar_pairs(keep(near.mapInArrow(_agreeing, "a long, b long"), "pairs"), texts)
 
 
-def _linked_rest(apart: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
-    """Similar pairs among all members of each key that are still apart.
+def _linked_rest(apart: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links among all members of each key that are still apart.
 
-    ``apart`` has ``band``, ``id`` and ``root``.  Pairs are tested by signature
-    where they arise, so that only those that agree are stored.
+    ``apart`` has ``band``, ``id`` and ``root``.  The members of a key are cut into
+    blocks, and each pair of blocks is compared in one task, which returns only
+    links that join something new.  So no pairs are stored, however alike the
+    members of a large group are.
     """
     left = keep(_with_main_root(apart), "bands")
-    # Texts that share one more key of their large ones: a key for each two.
-    large = left.where(F.col("others") > LARGE_KEY).groupBy("id", "root")
-    large = large.agg(F.array_sort(F.collect_set("band")).alias("bands"))
-    twos = F.flatten(
-        F.transform("bands", lambda x: F.transform(F.filter("bands", lambda y: y > x), lambda y: F.xxhash64(x, y)))
-    )
-    finer = _with_main_root(large.select(F.explode(twos).alias("band"), "id", "root"))
-    groups = keep(finer.unionByName(left.where(F.col("others") <= LARGE_KEY)), "bands")
-    members = groups.join(signed.select(F.col("doc_id").alias("id"), "sketch"), "id")
-    # Most members may be joined already, so only the others are paired with all.
-    # All are dealt to several tasks, and the others copied to each.
-    parts = F.ceil((F.col("others") + F.col("main")) / LARGE_KEY).cast("int")
-    one = members.select(
-        "band", F.pmod(F.xxhash64("id"), parts).cast("int").alias("part"), *_renamed(("id", "root", "sketch"), "a")
-    )
-    other = members.where("root <> main_root").select(
-        "band", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), *_renamed(("id", "root", "sketch"), "b")
-    )
-    pairs = one.join(other, ["band", "part"]).where("root_a <> root_b")
-    pairs = pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"), "sketch_a", "sketch_b")
-    near = keep(pairs.mapInArrow(_agreeing, "a long, b long").distinct(), "pairs")
-    return keep(_similar_pairs(near, texts), "links")
+    runs = _runs_of(left.select(F.col("id").alias("doc_id")).distinct(), texts)
+    members = left.join(runs.withColumnRenamed("doc_id", "id"), "id")
+    # Most members may be joined already, so only the others are compared with all.
+    is_other = F.col("root") != F.col("main_root")
+    parts, other_parts = (F.ceil(x / BLOCK).cast("int") for x in (F.col("others") + F.col("main"), F.col("others")))
+    own = F.xxhash64("id")
+    sides = [
+        (members, F.pmod(own, parts), F.explode(F.sequence(F.lit(0), other_parts - 1)), False),
+        (members.where(is_other), F.explode(F.sequence(F.lit(0), parts - 1)), F.pmod(own, other_parts), True),
+    ]
+    rows = [
+        side.withColumn("part", part).withColumn("other_part", other_part)
+        .select(F.xxhash64("band", F.col("part").cast("int"), F.col("other_part").cast("int")).alias("block"),
+                F.lit(other).alias("other"), "id", "root", "runs")
+        for side, part, other_part, other in sides
+    ]
+    blocks = rows[0].unionByName(rows[1]).repartition("block").sortWithinPartitions("block")
+    return keep(blocks.mapInArrow(_links_of_blocks, "a long, b long").distinct(), "links")
+
+
+def _links_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        block = batch.column("block").to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(block)) + 1), len(block)]
+        for low, high in zip(edges, edges[1:], strict=False):
+            if held and low < high and held[0].column("block")[0].as_py() != block[low]:
+                yield _links_of_block(pa.Table.from_batches(held))
+                held = []
+            held.append(batch.slice(low, high - low))
+    if held:
+        yield _links_of_block(pa.Table.from_batches(held))
+
+
+def _links_of_block(rows: pa.Table) -> pa.RecordBatch:
+    """Links between the members and the others of one pair of blocks."""
+    ids, roots = rows.column("id").to_numpy(), rows.column("root").to_numpy()
+    other = np.array(rows.column("other").to_pylist())
+    runs = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("runs")]
+    size = np.array([len(x) for x in runs])
+    shared = _shared_runs(runs, other)
+    near = shared >= SIMILARITY * (size[~other][:, None] + size[other][None, :] - shared)
+    near &= roots[~other][:, None] != roots[other][None, :]
+    joined: dict[int, int] = {}
+
+    def top(root: int) -> int:
+        while root in joined:
+            root = joined[root]
+        return root
+
+    links = []
+    for i, j in zip(*np.nonzero(near), strict=True):
+        one, two = top(roots[~other][i]), top(roots[other][j])
+        if one != two:
+            joined[one] = two
+            links.append(sorted((ids[~other][i], ids[other][j])))
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.record_batch({"a": a, "b": b})
+
+
+def _shared_runs(runs: list[np.ndarray], other: np.ndarray) -> np.ndarray:
+    """Number of runs that each member shares with each of the others."""
+    owner = np.repeat(np.arange(len(runs)), [len(x) for x in runs])
+    _, column, times = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+    common = times > 1
+    owner, column = owner[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros(((~other).sum(), other.sum()), np.float32)
+    for low in range(0, int(common.sum()), COLUMNS_AT_ONCE):
+        part = slice(*np.searchsorted(column, [low, low + COLUMNS_AT_ONCE]))
+        has = np.zeros((len(runs), min(COLUMNS_AT_ONCE, int(common.sum()) - low)), np.float32)
+        has[owner[part], column[part] - low] = 1
+        shared += has[~other] @ has[other].T
+    return shared
 
 
 def _with_main_root(members: DataFrame) -> DataFrame:
@@ -327,16 +382,16 @@ def _with_main_root(members: DataFrame) -> DataFrame:
     return members.select("band", "id", "root").join(roots.withColumn("others", F.expr("size - main")).drop("size"), "band")
 
 
-def _renamed(names: tuple[str, ...], side: str) -> list[Column]:
-    return [F.col(x).alias(f"{x}_{side}") for x in names]
+def _runs_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """Word runs of the texts with these ids, stored for several joins."""
+    # The ids wanted grow with the corpus, so they are shuffled at every size.
+    wanted = texts.join(ids.hint("shuffle_hash"), "doc_id", "left_semi")
+    return keep(wanted.mapInArrow(_run_sets, "doc_id long, runs binary"), "runs")
 
 
 def _similar_pairs(near: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs whose texts are similar enough, compared exactly."""
-    wanted = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # The ids wanted grow with the corpus, so they are shuffled at every size.
-    wanted = wanted.hint("shuffle_hash")
-    runs = keep(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_run_sets, "doc_id long, runs binary"), "runs")
+    runs = _runs_of(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), texts)
     for side in "ab":
         near = near.join(runs.select(F.col("doc_id").alias(side), F.col("runs").alias(f"runs_{side}")), side)
     return near.mapInArrow(_similar, "a long, b long")

@@ -1,6 +1,8 @@
 """Near-duplicates, benchmark leaks and vector search against brute force."""
 
+import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -37,9 +39,31 @@ def test_altered_copies_form_a_class_through_their_original(spark):
     assert got == sorted([family, *([900 - i] for i in range(31, 51))])
 
 
-@pytest.mark.parametrize("large", [512, 50])
-def test_near_copies_are_found_among_pages_with_a_common_passage(spark, monkeypatch, large):
-    monkeypatch.setattr(near_duplicates, "LARGE_KEY", large)
+def test_classes_equal_those_of_all_pairs(spark):
+    """Random mixtures of passages, so that similarities lie on both sides of the threshold."""
+    rng = random.Random(4)
+    passages = [words(k, 40) for k in range(12)]
+    texts = []
+    for _ in range(160):
+        text = [w for p in rng.sample(passages, rng.choice([2, 3])) for w in p] + passages[0] * rng.randrange(3)
+        for _ in range(rng.randrange(4)):
+            text[rng.randrange(len(text))] = "other"
+        texts.append(text)
+    runs = [Counter(tuple(x[i : i + 5]) for i in range(len(x) - 4)) for x in texts]
+    root = list(range(len(texts)))
+    for i, j in itertools.combinations(range(len(texts)), 2):
+        if (runs[i] & runs[j]).total() >= 0.8 * (runs[i] | runs[j]).total():
+            low, high = sorted((root[i], root[j]))
+            root = [low if x == high else x for x in root]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    wanted = sorted([i for i, x in enumerate(root) if x == name] for name in set(root))
+    assert 20 < len(wanted) < 150
+    assert classes(near_duplicates.duplicate_classes(docs)) == wanted
+
+
+@pytest.mark.parametrize("block", [1024, 50])
+def test_near_copies_are_found_among_pages_with_a_common_passage(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     common = " ".join(f"c{k}" for k in range(204))
     rows = []
     for k in range(1000):
