@@ -2,7 +2,7 @@
 
 Each stage takes the documents that the one before it kept, and its result is
 written as Parquet and read back for the next.  All stages but the last return
-the columns of ``documents``; the last returns token ids.
+the columns of ``documents``; the last returns token ids and the text they stand for.
 """
 
 from __future__ import annotations
@@ -43,8 +43,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document that is left."""
-    return bpe.encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Token ids of every document that is left, and the text that they decode to."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return bpe.decode_ids(bpe.encode_texts(docs, tokenizer), tokenizer)
 
 
 STAGES = [
