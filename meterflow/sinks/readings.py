@@ -15,6 +15,9 @@ order wins, so a batch may come twice or late.
 Next to the rows lie their day sums, per account and series kind.  They give
 marks, usage and cost rollups without reading any hourly row.
 
+A branch has versions of its own and shares the files.  It begins as the newest
+version, so a job can try out changes that readers of the table don't see.
+
 One writer at a time: the second of two that overlap fails.  Folders that no
 recent version names can be removed; ``unused_folders`` lists them.
 """
@@ -56,18 +59,27 @@ class Version(NamedTuple):
 
 
 class ReadingsStore:
-    """The readings table at ``path``."""
+    """The readings table at ``path``, or a branch of it."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, branch: str | None = None):
         self.spark = spark
         self.path = path
+        self.versions = f"{path}/branches/{branch}" if branch else f"{path}/versions"
+
+    def branch(self, name: str) -> ReadingsStore:
+        """The branch of that name; a new one begins as the newest version."""
+        own = ReadingsStore(self.spark, self.path, name)
+        start, before = self.version(), own.version()
+        if start.number and not before.number:
+            own._commit(before, start.folders, start.notes)
+        return own
 
     # ------------------------------------------------------------ versions
     def version(self, number: int | None = None) -> Version:
         """The newest version, or an earlier one; number 0 is the empty table."""
-        names = [f"{number:012d}"] if number else sorted(list_folder(self.spark, f"{self.path}/versions"), reverse=True)
+        names = [f"{number:012d}"] if number else sorted(list_folder(self.spark, self.versions), reverse=True)
         for name in names:
-            record = self.spark.read.schema(_VERSION).parquet(f"{self.path}/versions/{name}").first()
+            record = self.spark.read.schema(_VERSION).parquet(f"{self.versions}/{name}").first()
             if record:  # else its writer was stopped
                 return Version(int(name), record["folders"], record["notes"])
         return Version(0, {}, {})
@@ -76,24 +88,27 @@ class ReadingsStore:
         return self.version().number > 0
 
     def _commit(self, before: Version, folders: Mapping[str, str], notes: Mapping[str, str]) -> Version:
-        names = list_folder(self.spark, f"{self.path}/versions")
+        names = list_folder(self.spark, self.versions)
         if self.version().number != before.number:
             raise RuntimeError(f"another job has changed the readings at {self.path}")
         after = Version(max(map(int, names), default=0) + 1, dict(folders), dict(notes))
         record = self.spark.createDataFrame([(after.folders, after.notes)], _VERSION)
-        record.coalesce(1).write.parquet(f"{self.path}/versions/{after.number:012d}")
+        record.coalesce(1).write.parquet(f"{self.versions}/{after.number:012d}")
         return after
 
     def unused_folders(self, versions: int = 10) -> list[str]:
-        """Folders that none of the last ``versions`` versions needs.
+        """Folders that none of the last ``versions`` versions of the table or of a branch needs.
 
         Deleting them frees their space; it must wait for readers of older versions.
         """
-        names = sorted(list_folder(self.spark, f"{self.path}/versions"))
-        live = {f"written={folder}" for n in names[-versions:] for folder in self.version(int(n)).folders.values()}
+        branches = [None, *list_folder(self.spark, f"{self.path}/branches")]
+        live, old = set(), []
+        for store in (ReadingsStore(self.spark, self.path, x) for x in branches):
+            names = sorted(list_folder(self.spark, store.versions))
+            live |= {f"written={x}" for n in names[-versions:] for x in store.version(int(n)).folders.values()}
+            old += [f"{store.versions}/{n}" for n in names[:-versions]]
         kinds = ("rows", "sums")
-        old = [f"{self.path}/{k}/{x}" for k in kinds for x in list_folder(self.spark, f"{self.path}/{k}") if x not in live]
-        return old + [f"{self.path}/versions/{n}" for n in names[:-versions]]
+        return [f"{self.path}/{k}/{x}" for k in kinds for x in list_folder(self.spark, f"{self.path}/{k}") if x not in live] + old
 
     # ------------------------------------------------------------- reading
     def read_with_order(self) -> DataFrame:

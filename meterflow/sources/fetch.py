@@ -47,8 +47,11 @@ def fetch_reading_ranges(
 
     ``requests`` has account_id, node_id, utl, selector and from_ts
     (TIMESTAMP_NTZ, NULL for the whole history).  The result has the landed
-    reading-response schema, with a fresh response_id per call.
+    reading-response schema; response_id is the row's ``request_id``, or a fresh
+    one for each call if there is no such column.
     """
+    if "request_id" not in requests.columns:
+        requests = requests.withColumn("request_id", F.lit(None).cast("long"))
     n = parallelism or requests.sparkSession.sparkContext.defaultParallelism
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -69,7 +72,7 @@ def fetch_reading_ranges(
                     status, body = TRANSPORT_ERROR, f"{type(exc).__name__}: {exc}"
                 out.append(
                     {
-                        "response_id": uuid.uuid4().int >> 65,
+                        "response_id": uuid.uuid4().int >> 65 if pd.isna(r.request_id) else int(r.request_id),
                         "account_id": request["account_id"],
                         "request_node_id": request["node_id"],
                         "selector": request["selector"],
@@ -82,7 +85,7 @@ def fetch_reading_ranges(
                 )
             yield pd.DataFrame(out, columns=[c.split()[0] for c in schemas.READING_RESPONSES.split(", ")])
 
-    spread = requests.select("account_id", "node_id", "utl", "selector", "from_ts").repartition(
+    spread = requests.select("account_id", "node_id", "utl", "selector", "from_ts", F.col("request_id").cast("string").alias("request_id")).repartition(
         n, "account_id", "utl"
     )
     return spread.mapInPandas(run, schemas.READING_RESPONSES)
@@ -94,7 +97,7 @@ def replay_reading_ranges(requests: DataFrame, exchanges: DataFrame, asked_at: C
     ``requests`` is as for ``fetch_reading_ranges``, with the account's
     ``domain``.  A request is an hourly one without an upper bound; of several
     recorded answers the latest counts.  One that was never recorded lands as a
-    transport error at ``asked_at``.
+    transport error at ``asked_at``.  ``request_id``, if there, names the response.
     """
     asked = ["domain", "node_id", "selector", "range_from"]
     latest = (
@@ -103,8 +106,7 @@ def replay_reading_ranges(requests: DataFrame, exchanges: DataFrame, asked_at: C
         .agg(F.max_by("exchange_id", F.struct("recorded_at", "exchange_id")).alias("exchange_id"))
         .withColumnsRenamed({"domain": "_domain", "node_id": "_node_id", "selector": "_selector", "range_from": "_from"})
     )
-    hour = F.unix_seconds(F.date_trunc("hour", F.col("from_ts").cast("timestamp")))
-    matched = requests.withColumn("range_from", hour).join(
+    matched = requests.withColumn("range_from", F.unix_seconds(F.col("from_ts").cast("timestamp"))).join(
         latest,
         (F.col("domain") == F.col("_domain"))
         & (F.col("node_id") == F.col("_node_id"))
@@ -114,9 +116,11 @@ def replay_reading_ranges(requests: DataFrame, exchanges: DataFrame, asked_at: C
     )
     answers = exchanges.select("exchange_id", "recorded_at", "http_status", "body")
     answered = F.coalesce("recorded_at", asked_at)
-    call = F.xxhash64("account_id", "selector", "range_from", answered)
+    call = F.shiftrightunsigned(F.xxhash64("account_id", "selector", "range_from", answered), 1)
+    if "request_id" in requests.columns:
+        call = F.col("request_id")
     return matched.join(answers, "exchange_id", "left").select(
-        F.shiftrightunsigned(call, 1).alias("response_id"),
+        call.alias("response_id"),
         "account_id",
         F.col("node_id").alias("request_node_id"),
         "selector",
