@@ -8,8 +8,9 @@ share classes by their endings, which the network predicts too; within its
 class a word has its smoothed share of the corpus.
 
 Training is noise-contrastive: tell the word that came next from words drawn
-at random.  Every task goes through its own share of the texts from common
-weights, whose average over all tasks starts the next round.  As scores are
+at random.  Every text is learned from once, in one of a few rounds.  In a round,
+every task goes through its own share of the texts from common weights, whose
+average over all tasks starts the next round.  As scores are
 linear in the context, two matrix products give the score of any word after
 any other, and a third one of their exponentials gives the normalising sum of
 every context, so scoring a token is a few lookups.
@@ -33,21 +34,23 @@ from meterflow.llm.words import SPACED_WORDS, blocks, find_words, text_bytes
 #: has a vector of its own.  The share bounds the vocabulary of any corpus.
 VECTOR_SHARE = 5e-5
 VECTOR_TIMES = 5
+#: Words with vectors, at most; scoring holds three tables of this width and height.
+VECTOR_WORDS = 5000
 ENDINGS = 96
 #: Words whose corpus counts every task holds; those of all others are joined.
 FREQUENT = 1 << 16
-#: Tokens that one task trains on in a round, about.
+#: Tokens that one task trains on, about, over all rounds.
 TASK_TOKENS = 1 << 21
 #: Tokens that are shuffled together.
 CHUNK_TOKENS = 1 << 18
 
 SIZE = 32
-NOISE = 128
-BATCH = 4096
+NOISE = 64
+BATCH = 2048
 #: Rows of a batch whose noise scores fit a processor's cache.
-CACHED = 128
-EPOCHS = 3
-RATE = 0.1
+CACHED = 256
+ROUNDS = 3
+RATE = 0.4
 
 _END_KEY = 1
 _SMOOTH = 0.1
@@ -140,7 +143,9 @@ def learn_vocabulary(counts: DataFrame) -> Vocabulary:
     for row in known.toLocalIterator():
         tokens, words = tokens + row["n"], words + row["v"]
         mass[row["ending"]], kinds[row["ending"]] = row["n"], row["v"]
-    own = order[(key[order] != _END_KEY) & (learned[order] >= max(VECTOR_TIMES, VECTOR_SHARE * tokens))]
+    common = np.flatnonzero((key != _END_KEY) & (learned >= max(VECTOR_TIMES, VECTOR_SHARE * tokens)))
+    own = common[np.lexsort((key[common], -learned[common]))][:VECTOR_WORDS]
+    own = own[np.argsort(key[own])]
     np.subtract.at(mass, ending[own], learned[own])
     np.subtract.at(kinds, ending[own], 1)
     # Key 0 belongs to no word; it keeps the vocabulary from being empty.
@@ -251,9 +256,9 @@ def contexts_of(symbols: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_network(docs: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
-    """Fit the model to all texts of ``docs`` that learn, in ``EPOCHS`` rounds.
+    """Fit the model to all texts of ``docs`` that learn, each in one of ``ROUNDS`` rounds.
 
-    Texts are dealt by their ids, so that every task has a fair mixture.
+    Texts are dealt by their ids, so that every task and round has a fair mixture.
     """
     context = docs.sparkSession.sparkContext
     known = context.broadcast(vocabulary)
@@ -268,20 +273,22 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
 
     tasks = vocabulary.tokens // TASK_TOKENS + 1
     texts = docs.where("learns").select("doc_id", "text").mapInArrow(translate, "doc_id long, symbols binary")
-    texts = keep(texts.repartition(tasks, "doc_id").sortWithinPartitions(F.xxhash64("doc_id"), "doc_id"), "symbols")
+    turn = F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)).alias("turn")
+    texts = texts.repartition(tasks, "doc_id").select("symbols", turn, F.xxhash64("doc_id").alias("place"), "doc_id")
+    texts = keep(texts.sortWithinPartitions("turn", "place", "doc_id").select("turn", "symbols"), "symbols")
     model = LogBilinear(vocabulary.times)
-    for epoch in range(EPOCHS):
+    for turn in range(ROUNDS):
         common = context.broadcast(model)
 
-        def learn(batches: Iterator[pa.RecordBatch], common=common, epoch=epoch) -> Iterator[pa.RecordBatch]:
-            own, random, tokens = copy.deepcopy(common.value), np.random.default_rng(epoch), 0
+        def learn(batches: Iterator[pa.RecordBatch], common=common, turn=turn) -> Iterator[pa.RecordBatch]:
+            own, random, tokens = copy.deepcopy(common.value), np.random.default_rng(turn), 0
             for symbols in _chunks(batches):
                 own.learn(symbols, random)
                 tokens += len(symbols)
             if tokens:
                 yield pa.record_batch([pa.array([tokens]), pa.array([own.state().tobytes()])], ["tokens", "state"])
 
-        learned = texts.select("symbols").coalesce(tasks).mapInArrow(learn, "tokens long, state binary")
+        learned = texts.where(F.col("turn") == turn).select("symbols").coalesce(tasks).mapInArrow(learn, "tokens long, state binary")
         tokens, state = learned.rdd.treeAggregate((0, 0.0), _add_state, _add_sums)
         if tokens:
             model.restore(state / tokens)
