@@ -1,10 +1,11 @@
-"""URL filtering by stated rules and by association rules learned from them.
-
-Stated rules name a host and a path.  They judge the URLs that they fit, and
-these verdicts label the URLs' tokens: FP-growth finds the combinations of
-tokens that go with one verdict.  Combinations with enough support and
-confidence judge the remaining URLs, by way of an inverted index from a token
-to the combinations that hold it.
+"""URL filtering by stated rules and by association rules learned from pages.
+
+Stated rules name a host and a path, and judge the URLs that they fit.  For all
+others, the pages themselves say which kinds of URL lead to junk: a page whose text
+is full of stray symbols, or has no letter, counts as one to block.  Over all
+pages, FP-growth finds the combinations of URL tokens that go with one verdict.
+Combinations with enough support and confidence judge the remaining URLs, by way
+of an inverted index from a token to the combinations that hold it.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ SITE_RULES = (
 )
 MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.9
+#: Share of stray symbols in a page's text from which it is junk.
+JUNK_SYMBOLS = 0.05
 #: Verdict of a URL that neither kind of rule judges.
 DEFAULT_VERDICT = "allow"
 
@@ -63,12 +66,22 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(named))
 
 
+def page_verdict(html: Column) -> Column:
+    """What a page's own text says: 'block' for junk, else 'allow'; null without a page."""
+    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", " ")
+    text = F.regexp_replace(F.regexp_replace(text, r"<[^>]*>", " "), r"&(?!amp;)#?\w+;", " ")
+    text = F.regexp_replace(text, r"\s+", "")
+    stray = F.length(F.regexp_replace(text, r"[\p{L}\p{M}\p{N}.,;:!?'\"()/-]+", ""))
+    junk = (stray >= JUNK_SYMBOLS * F.length(text)) | ~text.rlike(r"\p{L}")
+    return F.when(junk, "block").when(~junk, "allow")
+
+
 def learn_token_rules(labelled: DataFrame) -> DataFrame:
     """Association rules from URL tokens to a verdict.
 
     ``labelled`` has ``tokens`` (distinct strings) and ``verdict``.  The result
     has ``rule_id``, ``needs`` (tokens that must all be there), ``verdict``,
-    ``confidence`` and ``support``.
+    ``confidence``, ``lift`` (how many times the verdict's usual share) and ``support``.
     """
     baskets = labelled.select(F.array_append("tokens", F.concat(F.lit("verdict "), "verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=MIN_SUPPORT, minConfidence=MIN_CONFIDENCE).fit(baskets)
@@ -79,6 +92,7 @@ def learn_token_rules(labelled: DataFrame) -> DataFrame:
         F.col("antecedent").alias("needs"),
         F.substring(outcome, len("verdict ") + 1, 1000).alias("verdict"),
         "confidence",
+        "lift",
         "support",
     )
 
@@ -86,8 +100,9 @@ def learn_token_rules(labelled: DataFrame) -> DataFrame:
 def judge_by_tokens(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
     """Verdict of each distinct array ``tokens`` that some rule fits.
 
-    Of the rules whose tokens are all there, the most confident decides, then
-    the best supported, then the first by verdict.
+    Of the rules whose tokens are all there, the one with the greatest lift decides,
+    then the best supported, then the first by verdict.  Confidence would favour
+    the verdict that most pages have anyway.
     """
     index = rules.select(F.explode("needs").alias("token"), F.size("needs").alias("needed"), "rule_id")
     hits = (
@@ -97,7 +112,7 @@ def judge_by_tokens(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("there"))
         .where("there = needed")
     )
-    order = Window.partitionBy("tokens").orderBy(F.desc("confidence"), F.desc("support"), "verdict")
+    order = Window.partitionBy("tokens").orderBy(F.desc("lift"), F.desc("support"), "verdict")
     judged = hits.join(rules, "rule_id").withColumn("place", F.row_number().over(order))
     return judged.where("place = 1").select("tokens", F.col("verdict").alias("learned"))
 
@@ -107,18 +122,21 @@ def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = SITE_RULE
 
     ``rule`` is the stated rule that decided, or null if the learned ones or
     the default did.  A null URL, or one without ``://``, has an empty host and
-    path.  One row is returned for each row of ``pages``; other columns are
-    ignored.
+    path.  Nothing is learned from a page whose ``html`` is null.  One row is
+    returned for each row of ``pages``; other columns are ignored.
     """
     host, path = F.col("host"), F.col("path")
-    parsed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    parsed = parsed.withColumn("stated", fitting_rule(host, path, rules)).withColumn("tokens", url_tokens(host, path))
-    labelled = parsed.where("stated is not null").select("tokens", F.col("stated.verdict").alias("verdict"))
-    learned = keep(learn_token_rules(labelled), "url-rules")
-    token_sets = parsed.where("stated is null").select("tokens").distinct()
-    judged = parsed.join(judge_by_tokens(token_sets, learned), "tokens", "left")
-    verdict = F.coalesce("stated.verdict", "learned", F.lit(DEFAULT_VERDICT))
-    return judged.select("page_id", "host", "path", F.col("stated.rule").alias("rule"), verdict.alias("verdict"))
+    parts = pages.select("page_id", "html", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    tokens = url_tokens(host, path).alias("tokens")
+    seen = parts.select(tokens, page_verdict(F.col("html")).alias("verdict")).where("verdict is not null")
+    learned = keep(learn_token_rules(seen), "url-rules")
+
+    parsed = parts.select("page_id", "host", "path", fitting_rule(host, path, rules).alias("stated"))
+    stated = parsed.where("stated is not null").select("page_id", "host", "path", "stated.rule", "stated.verdict")
+    others = parsed.where("stated is null").select("page_id", "host", "path", tokens)
+    judged = others.join(judge_by_tokens(others.select("tokens").distinct(), learned), "tokens", "left")
+    verdict = F.coalesce("learned", F.lit(DEFAULT_VERDICT)).alias("verdict")
+    return stated.unionByName(judged.select("page_id", "host", "path", F.lit(None).cast("string").alias("rule"), verdict))
 
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Languages, toxicity, language model, URL and licence judgements."""
 
+import itertools
 import math
+import random
 import re
 from collections import Counter
 
@@ -59,8 +61,8 @@ def test_counts_and_base_scores_are_exact(spark, odd_docs, no_docs, monkeypatch)
 def test_network_gives_probabilities_and_learns_order():
     symbols = np.tile([0, 1, 2, 3, 9], 4000)
     model = language_model.LogBilinear(np.bincount(symbols, minlength=10))
-    for epoch in range(language_model.EPOCHS):
-        model.learn(symbols, np.random.default_rng(epoch))
+    for turn in range(language_model.ROUNDS):
+        model.learn(symbols, np.random.default_rng(turn))
     model.tabulate()
     for context in ([9, 0], [1, 2]):
         chances = [10 ** model.log10_chances(np.array([*context, word]))[-1] for word in range(10)]
@@ -83,6 +85,12 @@ def test_every_learning_text_and_common_word_is_learned(spark):
     assert len(vocabulary.own) == 1001
 
 
+def test_held_out_texts_score_above_the_unigram_base(spark, data_root):
+    scored = language_model.document_scores(spark, f"{data_root}/sf0.1").where("held_out")
+    [(tokens, base, score)] = scored.agg(F.sum("n_tokens"), F.sum("base_score"), F.sum("score")).collect()
+    assert score / tokens > -3.96 > base / tokens
+
+
 def test_url_rules_and_parts(spark):
     urls = {
         "https://WWW.Example.com/en/a?x=1": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
@@ -94,18 +102,42 @@ def test_url_rules_and_parts(spark):
         "mailto:x": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    rows = list(enumerate(urls)) + [(100 + k, f"http://bad.net/fr/{k}") for k in range(60)]
-    rows += [(200 + k, f"http://good.com/de/{k}") for k in range(60)] + [(300, "http://bad.org/fr/1")]
-    pages = spark.createDataFrame(rows, "page_id long, url string")
+    # Pages made up for the test: junk under one host, clean ones elsewhere.
+    clean, junk = "<p>A clean page, all words.</p>", "<script>var a;</script><p>b%%% c### d*** $$$</p>"
+    rows = [(k, url, None) for k, url in enumerate(urls)]
+    rows += [(100 + k, f"http://bad.org/en/{k}", junk) for k in range(20)]
+    rows += [(200 + k, f"http://m.example.com/en/{k}", clean) for k in range(150)]
+    rows += [(400 + k, f"http://good.net/en/{k}", clean) for k in range(150)]
+    rows += [(600, "http://www.bad.org/de/1", clean), (601, "http://new.net/en/1", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("verdict", F.lit(1))
     got = {x["page_id"]: x for x in url_filter.filter_urls(pages).collect()}
     assert len(got) == len(rows)
     for k, want in enumerate(urls.values()):
         assert tuple(got[k])[1:4] == want[:3]
         assert want[3] in (None, got[k]["verdict"])
-    assert got[300]["rule"] is None and got[300]["verdict"] == "block"  # learned from bad.net
+    assert got[600]["rule"] is None and got[600]["verdict"] == "block"  # learned from bad.org
+    # A stated rule blocks English pages of example.com, and theirs alone.
+    assert got[200]["verdict"] == "block" and got[400]["verdict"] == got[601]["verdict"] == "allow"
     assert url_filter.filter_urls(pages.where("false")).count() == 0
 
 
+def test_token_rules_equal_brute_force_counts(spark):
+    rng = random.Random(3)
+    rows = []
+    for _ in range(400):
+        tokens = sorted(rng.sample("abcdef", rng.randrange(1, 5)))
+        rows.append((tokens, "block" if "a" in tokens and rng.random() < 0.97 else "allow"))
+    wanted = {}
+    for size in range(1, 5):
+        for needs in itertools.combinations("abcdef", size):
+            verdicts = Counter(v for tokens, v in rows if set(needs) <= set(tokens))
+            for verdict, n in verdicts.items():
+                if n >= url_filter.MIN_SUPPORT * len(rows) and n >= url_filter.MIN_CONFIDENCE * verdicts.total():
+                    wanted[needs, verdict] = pytest.approx(n / verdicts.total())
+    got = url_filter.learn_token_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string")).collect()
+    assert {(tuple(sorted(x["needs"])), x["verdict"]): x["confidence"] for x in got} == wanted
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     notice = "Released under the MIT License."
     rows = [
