@@ -73,7 +73,7 @@ def page_verdict(html: Column) -> Column:
     text = F.regexp_replace(text, r"\s+", "")
     stray = F.length(F.regexp_replace(text, r"[\p{L}\p{M}\p{N}.,;:!?'\"()/-]+", ""))
     junk = (stray >= JUNK_SYMBOLS * F.length(text)) | ~text.rlike(r"\p{L}")
-    return F.when(junk, "block").when(~junk, "allow")
+    return F.when(junk, "block").when(html.isNotNull(), "allow")
 
 
 def learn_token_rules(labelled: DataFrame) -> DataFrame:
@@ -128,8 +128,9 @@ def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = SITE_RULE
     host, path = F.col("host"), F.col("path")
     parts = pages.select("page_id", "html", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     tokens = url_tokens(host, path).alias("tokens")
-    seen = parts.select(tokens, page_verdict(F.col("html")).alias("verdict")).where("verdict is not null")
-    learned = keep(learn_token_rules(seen), "url-rules")
+    # Kept, as mining goes through its rows several times and pages are long.
+    seen = parts.where("html is not null").select(tokens, page_verdict(F.col("html")).alias("verdict"))
+    learned = keep(learn_token_rules(keep(seen, "page-verdicts")), "url-rules")
 
     parsed = parts.select("page_id", "host", "path", fitting_rule(host, path, rules).alias("stated"))
     stated = parsed.where("stated is not null").select("page_id", "host", "path", "stated.rule", "stated.verdict")
