@@ -79,20 +79,23 @@ def late_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys written at least twice: write count, distinct values, first/last."""
     writes = Landing(spark, data_dir).reading_writes()
+    # All writes of a node and utility are in one task, so these groupings move no
+    # row.  Copies of a response give equal rows, which the first one drops.
+    distinct = writes.select(*KEY, "value", *READING_ORDER).distinct()
     order = F.struct(*[F.col(c) for c in READING_ORDER])
-    write_id = F.struct("response_id", "node_pos", "series_pos", "point_pos")
-    agg = writes.groupBy(*KEY).agg(
-        F.count_distinct(write_id).alias("n_writes"),
-        (
-            F.count_distinct("value") + F.max(F.when(F.col("value").isNull(), 1).otherwise(0))
-        ).alias("n_distinct_values"),
-        F.min_by("value", order).alias("first_value"),
-        F.max_by("value", order).alias("last_value"),
+    per_value = distinct.groupBy(*KEY, "value").agg(
+        F.count(F.lit(1)).alias("n"), F.min(order).alias("first"), F.max(order).alias("last")
+    )
+    agg = per_value.groupBy(*KEY).agg(
+        F.sum("n").alias("n_writes"),
+        F.count(F.lit(1)).alias("n_distinct_values"),
+        F.min_by("value", "first").alias("first_value"),
+        F.max_by("value", "last").alias("last_value"),
     )
     return agg.where(F.col("n_writes") >= 2).select(
         *KEY,
         "n_writes",
-        F.col("n_distinct_values").cast("long").alias("n_distinct_values"),
+        "n_distinct_values",
         "first_value",
         "last_value",
         (~F.col("first_value").eqNullSafe(F.col("last_value"))).alias("changed"),
