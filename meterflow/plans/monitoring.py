@@ -131,9 +131,10 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_completeness(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Per node, utility and local day: hours present and hours with a value."""
     r = Landing(spark, data_dir).readings().withColumn("day", local_period(F.col("ts"), "day", tz))
-    agg = r.groupBy("account_id", "node_id", "utl", "day").agg(
-        F.count_distinct("ts").alias("hours_present"),
-        F.count_distinct(F.when(F.col("value").isNotNull(), F.col("ts"))).alias("hours_valued"),
+    hours = r.groupBy("account_id", "node_id", "utl", "day", "ts").agg(F.count("value").alias("n_values"))
+    agg = hours.groupBy("account_id", "node_id", "utl", "day").agg(
+        F.count("ts").alias("hours_present"),
+        F.count(F.when(F.col("n_values") > 0, F.col("ts"))).alias("hours_valued"),
     )
     return agg.withColumn("complete", F.col("hours_valued") >= F.lit(24))
 

@@ -7,7 +7,7 @@ import os
 import pytest
 from test_golden import FIRST, SECOND, reading_responses
 
-from meterflow.plans import monitoring
+from meterflow.plans import costs, monitoring, readings
 
 
 @pytest.fixture
@@ -27,6 +27,11 @@ def moves_points(job, capsys):
     "job",
     [
         monitoring.value_revisions,
+        monitoring.daily_completeness,
+        readings.high_water_marks,
+        readings.resample_hourly,
+        readings.assign_row_ids,
+        costs.local_periods,
     ],
 )
 def test_no_single_point_is_shuffled(spark, landing, capsys, job):
