@@ -7,7 +7,10 @@ import os
 import pytest
 from test_golden import FIRST, SECOND, reading_responses
 
+from meterflow.operators.merge import readings_from_writes
 from meterflow.plans import costs, monitoring, readings
+from meterflow.plans.landing import Landing
+from meterflow.sinks.parsed import parsed_once
 
 
 @pytest.fixture
@@ -36,3 +39,8 @@ def moves_points(job, capsys):
 )
 def test_no_single_point_is_shuffled(spark, landing, capsys, job):
     assert not moves_points(job(spark, landing), capsys)
+
+
+def test_a_load_shuffles_no_single_point_to_merge(spark, landing, capsys):
+    with parsed_once(Landing(spark, landing).reading_verdicts()) as (_, writes):
+        assert not moves_points(readings_from_writes(writes, keep_order=True), capsys)
