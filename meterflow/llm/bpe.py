@@ -30,9 +30,12 @@ WORD = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
+#: Pairs of tokens that a worker remembers to stand side by side or not.
+MOST_PAIRS = 250_000
+
 
 class BytePairs:
-    """Encoder and decoder for a byte-level BPE vocabulary file (JSON)."""
+    """Encoder for a byte-level BPE vocabulary file (JSON)."""
 
     def __init__(self, file: bytes):
         parts = json.loads(file)
@@ -55,13 +58,6 @@ class BytePairs:
         self.matches.make_automaton()
         self.shorter = {i: self._longest_start(s, usable) for s, i in usable.items()}
 
-        back = {symbol: byte for byte, symbol in self.symbols.items()}
-        texts = {i: bytes(back[c] for c in s) for s, i in vocabulary.items()}
-        texts |= {i: s.encode() for s, i in self.specials.items()}
-        sizes = [len(texts.get(i, b"")) for i in range(max(texts) + 1)]
-        self.offsets = np.concatenate([[0], np.cumsum(sizes)])
-        self.bytes = np.frombuffer(b"".join(texts.get(i, b"") for i in range(len(sizes))), np.uint8)
-
         self.pieces = PieceEncoder(self.encode_piece, self.specials)
 
     @staticmethod
@@ -73,6 +69,8 @@ class BytePairs:
         """Whether the merges of both tokens' text end with exactly these two."""
         pair = (left, right)
         if pair not in self.beside:
+            if len(self.beside) >= MOST_PAIRS:
+                self.beside.clear()
             self.beside[pair] = self._merges_keep_apart(left, right)
         return self.beside[pair]
 
@@ -131,6 +129,21 @@ class BytePairs:
             found += self.encode_word(word.encode().decode("latin-1").translate(self.symbols))
         return found
 
+
+class TokenTexts:
+    """The bytes of every token of a vocabulary file; all that decoding needs."""
+
+    def __init__(self, file: bytes):
+        parts = json.loads(file)
+        vocabulary: dict[str, int] = parts["model"]["vocab"]
+        specials = {t["content"]: t["id"] for t in parts["added_tokens"]}
+        back = {symbol: byte for byte, symbol in byte_symbols().items()}
+        texts = {i: bytes(back[c] for c in s) for s, i in vocabulary.items()}
+        texts |= {i: s.encode() for s, i in specials.items()}
+        sizes = [len(texts.get(i, b"")) for i in range(max(texts) + 1)]
+        self.offsets = np.concatenate([[0], np.cumsum(sizes)])
+        self.bytes = np.frombuffer(b"".join(texts.get(i, b"") for i in range(len(sizes))), np.uint8)
+
     def decode(self, ids: np.ndarray) -> bytes:
         """Text of token ids, copied from the vocabulary's bytes in one go."""
         sizes = self.offsets[ids + 1] - self.offsets[ids]
@@ -145,6 +158,11 @@ def _pairs(file: bytes) -> BytePairs:
     return BytePairs(file)
 
 
+@functools.cache
+def _texts(file: bytes) -> TokenTexts:
+    return TokenTexts(file)
+
+
 def _read_file(path: str) -> bytes:
     with open(path, "rb") as f:
         return f.read()
@@ -180,10 +198,10 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     file = _read_file(tokenizer_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = _pairs(file)
+        tokens = _texts(file)
         for batch in batches:
             texts = [
-                pairs.decode(ids.values.to_numpy()).decode(errors="replace") if ids.is_valid else ""
+                tokens.decode(ids.values.to_numpy()).decode(errors="replace") if ids.is_valid else ""
                 for ids in batch["ids"]
             ]
             yield batch.append_column("text", pa.array(texts, pa.string()))

@@ -90,7 +90,7 @@ class PieceEncoder:
     an id of their own wherever they stand in a text.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], specials: dict[str, int], most_pieces: int = 1_000_000):
+    def __init__(self, encode: Callable[[str], list[int]], specials: dict[str, int], most_pieces: int = 250_000):
         self.specials = specials
         self.most_pieces = most_pieces
         self.met = _Memory(encode)

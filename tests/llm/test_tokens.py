@@ -37,6 +37,16 @@ def test_random_texts_encode_like_the_library(tokenizer_file):
     assert [x.tolist() for x in got] == [tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
 
 
+def test_a_worker_remembers_few_pairs(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(bpe, "MOST_PAIRS", 10)
+    with open(tokenizer_file, "rb") as f:
+        pairs = bpe.BytePairs(f.read())
+    text = "unquestionably incomprehensible counterrevolutionaries misremembered " * 3
+    (ids, _), = pairs.pieces.batches(pa.array([text]))
+    assert 0 < len(pairs.beside) <= 10
+    assert ids.tolist() == Tokenizer.from_file(tokenizer_file).encode(text, add_special_tokens=False).ids
+
+
 def test_cut_ids_decode_with_replacement(spark, tokenizer_file):
     with open(tokenizer_file, "rb") as f:
         pairs = bpe.BytePairs(f.read())
