@@ -8,6 +8,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from meterflow.functions import exact_round, local_period, row_id
+from meterflow.functions.cleaning import with_clean_value
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
 
 
 def _round_in_spark(spark, xs, digits):
@@ -47,3 +52,13 @@ def test_row_ids_tell_null_positions_apart(spark):
     df = spark.createDataFrame([(1, None, "x"), (1, "x", None), (1, "x", None)], "a INT, b STRING, c STRING")
     ids = [r.id for r in df.select(row_id(["a", "b", "c"]).alias("id")).collect()]
     assert ids[0] != ids[1] and ids[1] == ids[2]
+
+
+def test_a_value_is_read_from_its_json_once(spark):
+    texts = ["1.0005", '" 2.5 "', '"1e999"', '"1d"', '"12\\u0085"', "null", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, t STRING")
+    cleaned = with_clean_value(df.repartition(2).withColumn("v", F.try_parse_json("t")), "v").select("i", "value", "is_invalid")
+    assert _plan(cleaned).lower().count("variant_get(") == 1
+    assert [(r.value, r.is_invalid) for r in sorted(cleaned.collect())] == [
+        (round(1.0005, 3), False), (2.5, False), (None, True), (None, True), (None, True), (None, False), (0.0, False),
+    ]
