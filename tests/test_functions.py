@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions import exact_round, local_period, row_id
 from meterflow.functions.cleaning import with_clean_value
+from meterflow.operators import pricing, rollups
 
 
 def _plan(df):
@@ -62,3 +64,21 @@ def test_a_value_is_read_from_its_json_once(spark):
     assert [(r.value, r.is_invalid) for r in sorted(cleaned.collect())] == [
         (round(1.0005, 3), False), (2.5, False), (None, True), (None, True), (None, True), (None, False), (0.0, False),
     ]
+
+
+def test_small_values_are_added_as_whole_numbers(spark):
+    xs = [0.1, 0.2, -3.125, 2147483.647, 2147483.648, 12345678901.123, 0.0005, None]
+    df = spark.createDataFrame([(x,) for x in xs], "x DOUBLE")
+    summed = df.agg(rollups.exact_sum(F.col("x")).alias("s"))
+    assert "as bigint" in _plan(summed).lower()
+    # A value with more places is rounded to three before it is added.
+    assert summed.first().s == float(sum(Decimal(str(x)) for x in xs[:6]) + Decimal("0.001"))
+    assert df.where("x is null").agg(rollups.exact_sum(F.col("x")).alias("s")).first().s is None
+
+
+def test_small_and_large_values_have_exact_costs(spark):
+    xs = [0.001, -1.005, 2147483.647, 2147483.648, 12345678901.123]
+    rows = spark.createDataFrame([(1, "ELEC", x) for x in xs], "account_id BIGINT, utl STRING, value DOUBLE")
+    rates = spark.createDataFrame([(1, "Elenergi", Decimal("1.27"))], "account_id BIGINT, part_name STRING, rate_with_vat DECIMAL(18,2)")
+    costs = {r.value: r.total_cost for r in pricing.price_readings(rows, rates).collect()}
+    assert costs == {x: float(Decimal(str(x)) * Decimal("1.27")) for x in xs}

@@ -8,7 +8,7 @@ import pytest
 from test_golden import FIRST, SECOND, reading_responses
 
 from meterflow.operators.merge import readings_from_writes
-from meterflow.plans import costs, monitoring, readings
+from meterflow.plans import analytics, costs, monitoring, readings
 from meterflow.plans.landing import Landing
 from meterflow.sinks.parsed import parsed_once
 
@@ -35,6 +35,7 @@ def moves_points(job, capsys):
         readings.resample_hourly,
         readings.assign_row_ids,
         costs.local_periods,
+        analytics.rolling_7day_consumption,
     ],
 )
 def test_no_single_point_is_shuffled(spark, landing, capsys, job):
