@@ -45,6 +45,16 @@ def landing(spark, scratch):
     return scratch
 
 
+def test_an_upsert_writes_each_row_once(spark, scratch):
+    store = ReadingsStore(spark, os.path.join(scratch, "readings"))
+    hours = [dt.datetime(2024, 1, day, hour) for day in (1, 2) for hour in range(3)]
+    store.upsert(_hours(spark, hours))
+    assert store.upsert(_hours(spark, hours[3:5], 9.0, "2024-05-02")) == ["2024-01-02"]
+    assert len(os.listdir(f"{store.path}/rows")) == 2
+    assert store.files_by_month() == {"2024-01": 2}
+    assert [row["value"] for row in store.read().orderBy("ts").collect()] == [1.0, 1.0, 1.0, 9.0, 9.0, 1.0]
+
+
 @pytest.mark.parametrize("job", [readings.incremental_catch_up, readings.upsert_readings])
 def test_a_repeated_run_writes_no_file(spark, landing, job, scratch):
     first = _rows(job(spark, landing, CUTOFF))
