@@ -40,6 +40,22 @@ def reading_changes(writes: DataFrame, stored: DataFrame) -> DataFrame:
     return joined.select(*schemas.READING_COLUMNS, "old_value", outcome.alias("outcome"))
 
 
+def near_writes(stored: DataFrame, writes: DataFrame, path: str) -> DataFrame:
+    """The stored readings of each node and utility between its first and last hour written.
+
+    A batch writes few of the hours that its days hold, so that little is left to
+    compare.  The spans are kept at ``path``: Spark then knows how small they are, and
+    reads past the other readings without shuffling them.
+    """
+    spans = writes.groupBy(F.col("node_id").alias("_node_id"), F.col("utl").alias("_utl"))
+    spans = spans.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    spans.write.parquet(path)
+    kept = stored.sparkSession.read.schema(spans.schema).parquet(path)
+    is_near = F.col("ts").between(F.col("first_ts"), F.col("last_ts"))
+    same_series = F.col("node_id").eqNullSafe(F.col("_node_id")) & F.col("utl").eqNullSafe(F.col("_utl"))
+    return stored.join(kept, same_series & is_near, "left_semi")
+
+
 def load_ranges(
     land: Landing,
     store: ReadingsStore,
@@ -69,7 +85,8 @@ def load_ranges(
             days = {row[0] for row in writes.select(F.date_format("ts", "yyyy-MM-dd")).distinct().toLocalIterator()}
             periods = days | {day[:7] for day in days}
             touched = {p: written for p, written in store.version().folders.items() if p in periods}
-            reading_changes(writes, store.read_folders(touched)).write.parquet(changes)
+            old = near_writes(store.read_folders(touched), writes, f"{folder}/spans/{uuid.uuid4().hex}")
+            reading_changes(writes, old).write.parquet(changes)
             store.upsert(writes, {"run": run, "changes": changes})
         notes = store.version().notes
     return spark.read.schema(CHANGES).parquet(notes["changes"])

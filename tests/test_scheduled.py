@@ -116,3 +116,13 @@ def test_a_branch_keeps_its_changes_and_its_files(spark, scratch):
     assert [x["value"] for x in table.branch("trial").read().collect()] == [3.0]
     unused = " ".join(table.unused_folders(versions=1))
     assert trial.version().folders["2024-05-01"] not in unused and "branches/trial/000000000001" in unused
+
+
+def test_only_stored_readings_near_the_writes_are_compared(spark, scratch):
+    """Made-up hours of two nodes, one without a utility."""
+    hours = [dt.datetime(2024, 5, 1, hour) for hour in range(6)]
+    schema = "node_id BIGINT, utl STRING, ts TIMESTAMP_NTZ"
+    stored = spark.createDataFrame([(node, utl, ts) for node, utl in ((1, "HW"), (2, None)) for ts in hours], schema)
+    writes = spark.createDataFrame([(2, None, hours[3]), (2, None, hours[4]), (3, "HW", hours[0])], schema)
+    near = scheduled.near_writes(stored, writes, os.path.join(scratch, "spans"))
+    assert sorted(map(tuple, near.collect())) == [(2, None, hours[3]), (2, None, hours[4])]
