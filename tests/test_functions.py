@@ -66,6 +66,15 @@ def test_a_value_is_read_from_its_json_once(spark):
     ]
 
 
+def test_numbers_are_cast_from_their_json(spark):
+    texts = ["2", "-0.5", "1e5", "1E-7", "4.35", "9007199254740993", "0.30000000000000004", '"+.5e2"', '"\\t7"', "1e400", '"NaN"', "true", '{"a": 1}']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, t STRING")
+    cleaned = with_clean_value(df.repartition(2).withColumn("v", F.try_parse_json("t")), "v", digits=15).select("i", "value")
+    assert _plan(cleaned).lower().count("structstojson") == 1
+    got = [r.value for r in sorted(cleaned.collect())]
+    assert got == [2.0, -0.5, 1e5, 1e-7, 4.35, 9007199254740992.0, 0.3, 50.0, 7.0, None, None, None, None]
+
+
 def test_small_values_are_added_as_whole_numbers(spark):
     xs = [0.1, 0.2, -3.125, 2147483.647, 2147483.648, 12345678901.123, 0.0005, None]
     df = spark.createDataFrame([(x,) for x in xs], "x DOUBLE")

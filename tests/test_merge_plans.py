@@ -3,6 +3,7 @@
 The responses are made up for the test."""
 
 import os
+import re
 
 import pytest
 from test_golden import FIRST, SECOND, reading_responses
@@ -42,6 +43,11 @@ def test_no_single_point_is_shuffled(spark, landing, capsys, job):
     assert not moves_points(job(spark, landing), capsys)
 
 
+def test_points_are_sorted_by_node_and_time_first(spark, landing, capsys):
+    readings.high_water_marks(spark, landing).explain()
+    assert re.search(r"Sort \[node_id#\w+ ASC NULLS FIRST, ts#", capsys.readouterr().out)
+
+
 def test_a_load_shuffles_no_single_point_to_merge(spark, landing, capsys):
     with parsed_once(Landing(spark, landing).reading_verdicts()) as (_, writes):
         assert not moves_points(readings_from_writes(writes, keep_order=True), capsys)
